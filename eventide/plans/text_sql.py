@@ -105,3 +105,11 @@ SELECT CASE WHEN source = 'socket-a' THEN 1 ELSE 2 END AS side,
        line_id, line
 FROM text_lines WHERE source IN ('socket-a', 'socket-b')
 """
+
+SOCKET_A_LINES_TO_TWO_SINKS = r"""
+SELECT '1' AS sink, line_id, line, 1 AS count FROM text_lines WHERE source = 'socket-a'
+UNION ALL
+SELECT '2' AS sink, line_id, line, 1 AS count FROM text_lines WHERE source = 'socket-a'
+"""
+
+ALL_LINES = "SELECT line_id, line FROM text_lines"

@@ -77,3 +77,47 @@ def event_time_sliding_type_count(spark: SparkSession, base_dir: str) -> DataFra
             .select(F.timestamp_millis("_ws").alias("window_start"),
                     F.timestamp_millis(F.col("_ws") + 10_000).alias("window_end"), "type", "count",
                     "first_seq"))
+
+
+def running_price_condition(spark: SparkSession, base_dir: str, within: str = "60 seconds") -> DataFrame:
+    """After a type-``B`` priced event, the following events named ``A...`` taken while
+    their price total stays under 4, within ``within`` of the ``B`` event.
+
+    The very next event must qualify, or the ``B`` starts nothing.  Later
+    candidates meet their ``B`` through a join on arrival-time buckets as wide
+    as ``within`` (a row only meets its own and the previous bucket), and each
+    ``B``'s candidates are folded in arrival order with a running total.
+    One row per taken event.
+    """
+    from eventide.operators.ordered import duration_us
+    from eventide.sources.feeds import priced_events
+
+    lim = duration_us(within)
+    ev = priced_events(read_table(spark, base_dir, "priced_lines"))
+    nxt = (ordered_scan(ev, [], ARRIVAL, time_bucket("arrival_ts", "10 minutes"))
+           .lead("nxt", F.struct("arrival_ts", "name", "price"), 1).apply())
+    starts = nxt.filter((F.col("type") == "B") & F.col("nxt.name").startswith("A") & (F.col("nxt.price") < 4)
+                        & (F.unix_micros("nxt.arrival_ts") - F.unix_micros("arrival_ts") < lim))
+    bucket = F.floor(F.unix_micros("arrival_ts") / lim)
+    s = starts.select(F.col("line_seq").alias("begin_seq"), F.col("arrival_ts").alias("b_ts"),
+                      F.explode(F.array(bucket, bucket + 1)).alias("_jb"))
+    cands = ev.filter(F.col("name").startswith("A")).withColumn("_cb", bucket)
+    later = (F.col("arrival_ts") > F.col("b_ts")) | (
+        (F.col("arrival_ts") == F.col("b_ts")) & (F.col("line_seq") > F.col("begin_seq")))
+    pairs = (s.join(cands, F.col("_jb") == F.col("_cb"))
+             .filter(later & (F.unix_micros("arrival_ts") - F.unix_micros("b_ts") < lim)))
+    grouped = pairs.groupBy("begin_seq").agg(F.array_sort(F.collect_list(
+        F.struct("arrival_ts", "line_seq", "name", "price", "type"))).alias("_c"))
+    init = F.struct(F.lit(0).cast("bigint").alias("s"),
+                    F.array().cast("array<struct<line_seq:bigint,name:string,price:int,type:string,"
+                                   "price_sum:bigint>>").alias("t"))
+
+    def step(acc, x):
+        total = acc["s"] + x["price"]
+        taken = F.struct(x["line_seq"].alias("line_seq"), x["name"].alias("name"), x["price"].alias("price"),
+                         x["type"].alias("type"), total.alias("price_sum"))
+        return F.when(total < 4, F.struct(total.alias("s"), F.array_append(acc["t"], taken).alias("t"))) \
+            .otherwise(acc)
+
+    folded = grouped.select("begin_seq", F.explode(F.aggregate("_c", init, step)["t"]).alias("r"))
+    return folded.select("begin_seq", "r.line_seq", "r.name", "r.price", "r.type", "r.price_sum")

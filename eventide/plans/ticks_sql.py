@@ -50,3 +50,30 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) *
        count(*) AS count, arg_min(line_seq, {'a': arrival_ts, 's': line_seq}) AS first_seq
 FROM w WHERE wm IS NULL OR ws + 10000 > wm GROUP BY ws, type
 """
+
+PRICE_RUNS_AFTER_B = r"""
+WITH RECURSIVE p AS (
+  SELECT line_seq, arrival_ts, regexp_split_to_array(regexp_replace(line, ',+$', ''), ',') AS f,
+         regexp_replace(line, ',+$', '') AS t
+  FROM priced_lines),
+ev AS (
+  SELECT line_seq, arrival_ts, f[1] AS name, TRY_CAST(f[2] AS INTEGER) AS price, f[3] AS type,
+         row_number() OVER (ORDER BY arrival_ts, line_seq) AS rn
+  FROM p WHERE t <> '' AND len(f) = 3 AND regexp_full_match(f[2], '[+-]?[0-9]+')
+    AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL),
+starts AS (
+  SELECT b.line_seq AS begin_seq, b.arrival_ts AS bts, n.rn, n.price::BIGINT AS s
+  FROM ev b JOIN ev n ON n.rn = b.rn + 1
+  WHERE b.type = 'B' AND n.name LIKE 'A%' AND n.price < 4
+    AND epoch_us(n.arrival_ts) - epoch_us(b.arrival_ts) < 60000000),
+walk(begin_seq, bts, rn, s, taken) AS (
+  SELECT begin_seq, bts, rn, s, true FROM starts
+  UNION ALL
+  SELECT w.begin_seq, w.bts, e.rn,
+         CASE WHEN e.name LIKE 'A%' AND w.s + e.price < 4 THEN w.s + e.price ELSE w.s END,
+         e.name LIKE 'A%' AND w.s + e.price < 4
+  FROM walk w JOIN ev e ON e.rn = w.rn + 1
+  WHERE epoch_us(e.arrival_ts) - epoch_us(w.bts) < 60000000)
+SELECT w.begin_seq, e.line_seq, e.name, e.price, e.type, w.s AS price_sum
+FROM walk w JOIN ev e ON e.rn = w.rn WHERE w.taken
+"""

@@ -16,15 +16,23 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[*]", app_name: str = "eventide",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings eventide expects."""
+                  conf: dict[str, str] | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings eventide expects.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir``, the shared folder for
+    checkpoints and job output, when the cluster does not name one already.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     merged = dict(DEFAULT_CONF)
+    if checkpoint_dir:
+        merged["spark.checkpoint.dir"] = checkpoint_dir
     if shuffle_partitions is not None:
         merged["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     merged.update(conf or {})
@@ -72,3 +80,35 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``eventide`` importable in the executors' Python workers.
+
+    Jobs that run Python on executors (pandas UDFs, ``foreachPartition``
+    delivery) call this once per session; the package is zipped and handed to
+    ``addPyFile``, which distributes it with the job like any dependency.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import tempfile
+    import zipfile
+
+    import eventide
+
+    pkg_dir = os.path.dirname(os.path.abspath(eventide.__file__))
+    root = os.path.dirname(pkg_dir)
+    out_dir = tempfile.mkdtemp(prefix="eventide-pyfiles-")
+    zip_path = os.path.join(out_dir, "eventide.zip")
+    with zipfile.ZipFile(zip_path, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(id(sc))

@@ -9,12 +9,10 @@ from eventide.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="eventide-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         # Tests run on one machine, so a private temporary folder stands in for
         # the cluster's shared checkpoint folder.
-        folder = tempfile.mkdtemp(prefix="eventide-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-tests-"))
     yield session
 
 
