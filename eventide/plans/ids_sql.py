@@ -86,3 +86,12 @@ SELECT dip, make_timestamp(min(event_ms) * 1000) AS session_start,
        count(*) AS scans, count(DISTINCT sip) AS scanners
 FROM g GROUP BY dip, sid
 """
+
+QUARANTINED_RECORDS = r"""
+SELECT DISTINCT topic, kafka_partition, kafka_offset, value,
+       CASE WHEN value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'bad_json'
+            ELSE 'no_payload' END AS reason
+FROM ids_records
+WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
+   OR json_type(value, '$.payload') IS DISTINCT FROM 'OBJECT'
+"""

@@ -209,3 +209,14 @@ CONTIGUOUS_RUNS_BY_FIRST_EVENT = LOGIN_EVENTS + r"""
 SELECT user_id, line_seq AS first_seq, type, time AS timestamp, g.generate_series AS match_len
 FROM n, generate_series(1, c - p + 1) AS g
 """
+
+LOGIN_QUARANTINE = r"""
+WITH raw AS (
+  SELECT line_seq, line, regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS t FROM login_lines),
+f AS (SELECT *, CASE WHEN t = '' THEN 0 ELSE len(regexp_split_to_array(t, '[ \t]+')) END AS n,
+             regexp_split_to_array(t, '[ \t]+')[2] AS tm FROM raw)
+SELECT line_seq, line,
+       CASE WHEN n <> 3 THEN 'field_count' ELSE 'bad_time' END AS reason
+FROM f
+WHERE n <> 3 OR NOT regexp_full_match(tm, '[0-9]+') OR TRY_CAST(tm AS BIGINT) IS NULL
+"""

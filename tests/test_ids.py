@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (I.ids_ingest, S.IDS_TYPED),
+    (I.ids_quarantine_records, S.QUARANTINED_RECORDS),
     (I.scan_callback_alert, S.SCAN_CALLBACK_ALERTS),
     (I.ids_rule_counts_windowed, S.RULE_COUNTS_PER_TEN_MINUTES),
     (I.ids_late_events, S.LATE_RECORDS),

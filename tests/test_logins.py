@@ -10,6 +10,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (L.login_lines_ingest, S.LOGIN_TYPED),
+    (L.login_lines_quarantine, S.LOGIN_QUARANTINE),
     (L.login_failure_alert, S.FAILED_LOGIN_PAIRS),
     (L.login_failure_alert_unkeyed, S.FAILED_LOGIN_PAIRS_ANY_USER),
     (L.pattern_next, S.A_THEN_NEXT_B),
