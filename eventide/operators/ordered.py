@@ -184,9 +184,10 @@ class OrderedScan:
             if k_lag:
                 bucket_aggs.append(F.array_sort(F.collect_list(
                     F.when(F.col("_rn") > F.col("_cnt") - k_lag, tail_val))).alias("_tails"))
-            summary_src = inner
-        else:
-            summary_src = d
+        # The summaries are aggregated from the windowed rows, which are already
+        # clustered by (keys, bucket): the aggregate needs no shuffle of its own
+        # and both branches share one exchange of the input.
+        summary_src = inner
 
         if not bucket_aggs:
             return inner.drop(bk)

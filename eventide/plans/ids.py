@@ -58,13 +58,11 @@ def scan_callback_alerts(alerts: DataFrame, within: str = "30 minutes",
     """
     usable = alerts.filter(F.col("ruleid").isNotNull() & F.col("event_ms").isNotNull()
                            & F.col("sip").isNotNull() & F.col("dip").isNotNull())
-    scans = (usable.filter(F.col("ruleid") == SCAN_RULE)
-             .select(F.col("dip").alias("host"), F.lit(1).alias("kind"), "event_ms",
-                     "kafka_partition", "kafka_offset", "sip", "dip"))
-    callbacks = (usable.filter(F.col("ruleid") == CALLBACK_RULE)
-                 .select(F.col("sip").alias("host"), F.lit(0).alias("kind"), "event_ms",
-                         "kafka_partition", "kafka_offset", "sip", "dip"))
-    events = scans.unionByName(callbacks)
+    is_scan = F.col("ruleid") == SCAN_RULE
+    events = (usable.filter(F.col("ruleid").isin(SCAN_RULE, CALLBACK_RULE))
+              .select(F.when(is_scan, F.col("dip")).otherwise(F.col("sip")).alias("host"),
+                      F.when(is_scan, F.lit(1)).otherwise(F.lit(0)).alias("kind"), "event_ms",
+                      "kafka_partition", "kafka_offset", "sip", "dip"))
     order = ["event_ms", "kind", "kafka_partition", "kafka_offset"]
     owned = (ordered_scan(events, ["host"], order, time_bucket("event_ms", bucket, unit="ms"))
              .next_where("cb", F.col("kind") == 0,
