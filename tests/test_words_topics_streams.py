@@ -80,3 +80,45 @@ def test_sequence_source_counts_per_instance(spark, sf_small):
                "instance", "`count(value)` as n", "1 as lo", "`count(value)` as hi").collect()}
     assert sorted(per) == [0, 1, 2]
     assert len({v[0] for v in per.values()}) == 1
+
+
+def test_chunks_of_eleven_with_tail(spark, tmp_path):
+    from eventide.sinks.delivery import FolderService, deliver_in_chunks
+
+    df = spark.range(0, 25, numPartitions=1).selectExpr("id AS line_id", "CAST(id AS STRING) AS line")
+    folder = str(tmp_path / "received")
+    deliver_in_chunks(df, FolderService(folder), 11)
+    sizes = sorted(int(name.split("-")[1]) for name in os.listdir(folder) if name.endswith(".json"))
+    assert sizes == [3, 11, 11]
+    got = sorted(r["line_id"] for r in spark.read.schema("line_id bigint, line string").json(folder).collect())
+    assert got == list(range(25))
+
+
+def test_service_error_fails_the_delivery(spark, tmp_path):
+    from eventide.sinks.delivery import FolderService, deliver_in_chunks
+
+    df = spark.range(0, 30, numPartitions=1).selectExpr("id AS line_id")
+    with pytest.raises(Exception):
+        deliver_in_chunks(df, FolderService(str(tmp_path / "down"), fail_after=1), 11)
+
+
+def test_fanout_writes_tables_and_index(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventide.plans.topics import fanout_rows
+    from eventide.sinks.fanout import bulk_lines, deliver_fanout
+
+    tokens = spark.createDataFrame([("hello x",), ("y",)], "token string")
+    routed = fanout_rows(tokens)
+    written = {}
+
+    def writer(name):
+        def write(df):
+            written[name] = sorted(r["name"] for r in df.collect())
+        return write
+
+    deliver_fanout(routed, {"a": writer("a"), "b": writer("b")}, None)
+    assert written == {"a": ["hello x", "hello x", "y"], "b": ["hello x", "y", "y"]}
+    body = bulk_lines([{"doc": '{"name":"y","count":"1"}'}], "names")
+    assert body.splitlines()[1] == '{"name":"y","count":"1"}'
+    assert routed.filter(F.col("sink") == "index").count() == 2
