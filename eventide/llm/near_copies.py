@@ -168,6 +168,15 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return rows.join(members, "content").select("id", "text_key", "group_id", "group_size", (F.col("row") == F.col("keep")).alias("kept"))
 
 
+def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: float = SIMILAR) -> DataFrame:
+    """``docs`` with one row of each group of near copies, the one with the smallest key."""
+    place = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_key")).alias("place")
+    kept = group_near_copies(docs, key, text, similar).where("kept").select(F.struct("id", "text_key").alias("place"))
+    rows = docs.select(F.struct("*").alias("_row"), place)
+    # Rows that share their key and text are one document.
+    return rows.join(kept, "place", "left_semi").dropDuplicates(["place"]).select("_row.*")
+
+
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its group of near copies, named by the smallest doc_id in it, and whether it stays."""
     found = group_near_copies(read_table(spark, base_dir, "documents"))
