@@ -7,7 +7,6 @@ content alone, so they are the same in every task of a cluster.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +26,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
+_POWERS: dict[int, np.ndarray] = {}
 
-@cache
-def _powers(bits: int, base: int) -> np.ndarray:
-    out = np.ones(1, np.uint64)
-    for i in range(bits):
-        out = np.concatenate((out, out * np.uint64(pow(base, 1 << i, 1 << 64))))
+
+def _powers(n: int, base: int) -> np.ndarray:
+    """At least ``n`` powers of ``base`` modulo 2**64; one table a base is kept and grows as needed."""
+    out = _POWERS.get(base, np.ones(1, np.uint64))
+    while len(out) < n:
+        out = np.concatenate((out, out * np.uint64(pow(base, len(out), 1 << 64))))
+    _POWERS[base] = out
     return out
 
 
@@ -68,10 +70,9 @@ class Texts:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of each byte range."""
         if not hasattr(self, "_sums"):
-            self._bits = max(1, len(self.data)).bit_length()
-            terms = _LETTER[self.data] * _powers(self._bits, _BASE)[:len(self.data)]
+            terms = _LETTER[self.data] * _powers(len(self.data), _BASE)[:len(self.data)]
             self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
-        back = _powers(self._bits, pow(_BASE, -1, 1 << 64))
+        back = _powers(len(self.data) + 1, pow(_BASE, -1, 1 << 64))
         return mix((self._sums[ends] - self._sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
     def windows(self, words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

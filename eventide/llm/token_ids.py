@@ -27,8 +27,8 @@ from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
 LEAF = 4096            # bytes of unsplit text that are encoded in one go
-KEPT_PIECES = 800_000  # distinct pieces a worker remembers before it starts anew
-SLICE = 1 << 21        # characters handled at a time inside an Arrow batch
+KEPT_PIECES = 250_000  # distinct pieces a worker remembers before it starts anew
+SLICE = 1 << 20        # characters handled at a time inside an Arrow batch
 
 
 def load_tokenizer(path: str | None = None) -> str:
@@ -204,15 +204,18 @@ def encode_slices(encoder: TextEncoder, texts: pa.Array) -> Iterator[tuple[np.nd
         yield encoder.encode([x or "" for x in texts[a:b].to_pylist()])
 
 
+def _lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+
+
 def encode(text: Column | str, spec: str) -> Column:
     """Token ids (``array<int>``) of a text column."""
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept(TextEncoder, spec)
         for texts in batches:
-            parts = [pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
-                     for ids, offsets in encode_slices(encoder, texts)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            for ids, offsets in encode_slices(encoder, texts):
+                yield _lists(ids, offsets)
 
     return ids_of(text)
 
@@ -223,7 +226,7 @@ def decode(ids: Column | str, spec: str) -> Column:
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = kept(TextDecoder, spec)
         for lists in batches:
-            yield pa.array(["" if x is None else decoder.decode(x.values.to_numpy(zero_copy_only=False)) for x in lists],
+            yield pa.array(["" if x.values is None else decoder.decode(x.values.to_numpy(zero_copy_only=False)) for x in lists],
                            pa.string())
 
     return text_of(ids)
@@ -233,10 +236,22 @@ def encode_documents(docs: DataFrame, spec: str, text: str = "text", ids: str =
                      decoded: str = "decoded_text") -> DataFrame:
     """``docs`` with the ids of every text and the text decoded from them.
 
-    Columns already named like the two results are replaced.
+    Columns already named like the two results are replaced.  Both steps share
+    one pass, so a task needs one Python worker.
     """
     ship_package(docs.sparkSession)
-    return docs.withColumn(ids, encode(F.col(text), spec)).withColumn(decoded, decode(F.col(ids), spec))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = kept(TextEncoder, spec), kept(TextDecoder, spec)
+        for texts in batches:
+            for found, offsets in encode_slices(encoder, texts):
+                again = [decoder.decode(found[a:b]) for a, b in zip(offsets, offsets[1:])]
+                yield pa.StructArray.from_arrays([_lists(found, offsets), pa.array(again, pa.string())], ["ids", "decoded"])
+
+    rows = docs.select(F.struct("*").alias("_row"), both(text).alias("_tokens"))
+    return rows.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in (ids, decoded)],
+                       F.col("_tokens.ids").alias(ids), F.col("_tokens.decoded").alias(decoded))
 
 
 def document_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
