@@ -27,7 +27,7 @@ from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
 LEAF = 4096            # bytes of unsplit text that are encoded in one go
-KEPT_PIECES = 250_000  # distinct pieces a worker remembers before it starts anew
+KEPT_PIECES = 250_000  # distinct pieces a worker remembers before it forgets most of them
 SLICE = 1 << 20        # characters handled at a time inside an Arrow batch
 
 
@@ -72,9 +72,6 @@ class TextEncoder:
         self.bare = Tokenizer(self.tokenizer.model)  # takes a word as it is, without splitting it
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.leaf = leaf
-        self.reset()
-
-    def reset(self) -> None:
         self.odd: set[int] = set()
         self.waiting: list[str] = []
         self.starts = np.zeros(0, np.int64)
@@ -82,6 +79,15 @@ class TextEncoder:
         self.flat = np.zeros(0, np.uint32)
         self.first, self.spaced, self.exact = _Pieces(self, ""), _Pieces(self, " "), _Pieces(self, "")
 
+    def forget(self, kept: int) -> None:
+        """Keep only the pieces that came first, which are mostly the frequent ones."""
+        for pieces in (self.first, self.spaced, self.exact):
+            for piece in [p for p, row in pieces.items() if row >= kept]:
+                del pieces[piece]
+        self.odd = {row for row in self.odd if row < kept}
+        self.flat = self.flat[:self.starts[kept]].copy()
+        self.starts, self.lengths = self.starts[:kept].copy(), self.lengths[:kept].copy()
+
     def queue(self, piece: str) -> int:
         self.waiting.append(piece)
         return len(self.starts) + len(self.waiting) - 1
@@ -89,7 +95,7 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset at which each text's ids begin."""
         if len(self.starts) > KEPT_PIECES:
-            self.reset()
+            self.forget(KEPT_PIECES // 4)
         rows: list[int] = []
         counts = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
