@@ -27,7 +27,7 @@ from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
 LEAF = 4096            # bytes of unsplit text that are encoded in one go
-KEPT_PIECES = 250_000  # distinct pieces a worker remembers before it forgets most of them
+KEPT_PIECES = 500_000  # distinct pieces a worker remembers before it forgets most of them
 SLICE = 1 << 20        # characters handled at a time inside an Arrow batch
 
 
