@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DIGITS = r"^[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
+
+# End of year 9999 in epoch milliseconds; later times do not fit a timestamp.
+LATEST_MS = 253_402_300_799_999
 
 
 def _col(c: str | Column) -> Column:
@@ -30,3 +33,9 @@ def digits_long(s: str | Column) -> Column:
     """Unsigned digit string as a 64-bit integer (epoch milliseconds and the like)."""
     c = _col(s)
     return F.when(c.rlike(DIGITS), c.try_cast("bigint"))
+
+
+def epoch_ms(s: str | Column) -> Column:
+    """Epoch milliseconds from a digit string; NULL when no timestamp can hold them."""
+    c = digits_long(s)
+    return F.when(c <= LATEST_MS, c)

@@ -60,7 +60,13 @@ def comma_tokens(value: str | Column) -> Column:
     ``split(",")`` followed by ``trim``: ``"hello x, y"`` -> ``["hello x", "y"]``.
     """
     s = _col(value)
-    stripped = F.regexp_replace(s, ",+$", "")
+    stripped = F.regexp_replace(s, r",+\z", "")
     pieces = (F.when(stripped == "", F.array().cast("array<string>"))
               .otherwise(F.split(stripped, ",", -1)))
     return F.transform(pieces, lambda p: java_trim(p))
+
+
+def json_string(value: str, field: str) -> Column:
+    """A top-level JSON field if it is a string; NULL for numbers, objects and bad JSON."""
+    found = F.try_variant_get(F.try_parse_json(F.col(value)), f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(F.try_parse_json(F.col(value)), f"$.{field}", "string"))

@@ -59,9 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of one job below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/eventide/{name}/{uuid.uuid4().hex}"
+def job_dir(spark: SparkSession, name: str, job: str | None = None) -> str:
+    """The folder of one job below the checkpoint root.
+
+    A job that the caller names finds its checkpoint and tables again in a later
+    process and goes on from there; without a name every run starts anew.
+    """
+    return f"{checkpoint_root(spark)}/eventide/{name}/{job or uuid.uuid4().hex}"
 
 
 def local_path(path: str) -> str:
@@ -73,15 +77,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED: set[int] = set()
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.numbers import DIGITS, digits_long, strict_int
-from eventide.functions.text import trim_ws
+from eventide.functions.numbers import epoch_ms, strict_int
+from eventide.functions.text import json_string, trim_ws
 
 
 def login_fields(df: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def login_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``line_seq, line, reason`` with reason ``field_count`` or ``bad_time``.
     """
     parsed = (login_fields(lines.select("line_seq", "arrival_ts", "line"))
-              .withColumn("event_ms", digits_long("time"))
+              .withColumn("event_ms", epoch_ms("time"))
               .withColumn("reason", F.when(F.col("n_fields") != 3, F.lit("field_count"))
                           .when(F.col("event_ms").isNull(), F.lit("bad_time"))))
     typed = (parsed.filter(F.col("reason").isNull())
@@ -84,7 +84,7 @@ def keyed_line_keys(lines: DataFrame) -> DataFrame:
             .select("line_seq", "arrival_ts", F.split(trimmed, r"[ \t]+", -1)[0].alias("key")))
 
 
-TICK_LINE = r"^([^ \t]+) ([0-9]+)$"
+TICK_LINE = r"^([^ \t]+) ([0-9]+)\z"
 
 
 def tick_events(lines: DataFrame) -> DataFrame:
@@ -97,21 +97,18 @@ def tick_events(lines: DataFrame) -> DataFrame:
             .filter(ok)
             .select("line_seq", "arrival_ts",
                     F.regexp_extract("line", TICK_LINE, 1).alias("key"),
-                    F.regexp_extract("line", TICK_LINE, 2).try_cast("bigint").alias("event_ms"))
+                    epoch_ms(F.regexp_extract("line", TICK_LINE, 2)).alias("event_ms"))
             .filter(F.col("event_ms").isNotNull()))
 
 
 def priced_events(lines: DataFrame) -> DataFrame:
     """Priced lines ``name,price,type``: ``line_seq, arrival_ts, name, price, type``.
 
-    Split on ``,`` as ``String.split`` does (trailing empty fields dropped);
-    exactly three fields; the price must be a strict 32-bit integer with no
-    spaces.  Names and types are kept as written.
+    Exactly three fields, empty ones counted; the price must be a strict 32-bit
+    integer with no spaces.  Names and types are kept as written.
     """
-    stripped = F.regexp_replace("line", ",+$", "")
-    parts = F.split(stripped, ",", -1)
     return (lines.select("line_seq", "arrival_ts", "line")
-            .withColumn("_parts", F.when(stripped != "", parts))
+            .withColumn("_parts", F.split("line", ",", -1))
             .filter(F.size("_parts") == 3)
             .select("line_seq", "arrival_ts",
                     F.get("_parts", 0).alias("name"),
@@ -120,7 +117,7 @@ def priced_events(lines: DataFrame) -> DataFrame:
             .filter(F.col("price").isNotNull()))
 
 
-READING_SCHEMA = "struct<type:string, timestamp:string>"
+READING_SCHEMA = "struct<timestamp:string>"
 
 
 def json_reading_events(ticks: DataFrame) -> DataFrame:
@@ -130,8 +127,7 @@ def json_reading_events(ticks: DataFrame) -> DataFrame:
     ``line_seq, arrival_ts, type, event_ms``.
     """
     j = F.from_json("value", READING_SCHEMA)
-    return (ticks.select("line_seq", "arrival_ts", j.alias("j"))
-            .select("line_seq", "arrival_ts", F.col("j.type").alias("type"),
-                    F.when(F.col("j.timestamp").rlike(DIGITS),
-                           F.col("j.timestamp").try_cast("bigint")).alias("event_ms"))
+    return (ticks.select("line_seq", "arrival_ts", "value", j.alias("j"))
+            .select("line_seq", "arrival_ts", json_string("value", "type").alias("type"),
+                    epoch_ms("j.timestamp").alias("event_ms"))
             .filter(F.col("type").isNotNull() & F.col("event_ms").isNotNull()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import DIGITS
+from eventide.functions.text import json_string
 
 RECORD_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "msg_key", "value"]
 
@@ -16,7 +17,7 @@ def subscribe_pattern(records: DataFrame, pattern: str) -> DataFrame:
     On a live broker use :func:`kafka_stream` with ``subscribePattern``, which
     also picks up topics and partitions created while the query runs.
     """
-    return records.filter(F.col("topic").rlike(f"^(?:{pattern})$"))
+    return records.filter(F.col("topic").rlike(rf"^(?:{pattern})\z"))
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, pattern: str | None = None,
@@ -39,7 +40,7 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, pattern: str | Non
                       F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))
 
 
-FRUIT_JSON_SCHEMA = "fruit string, number int, time bigint"
+FRUIT_JSON_SCHEMA = "number int, time bigint"
 
 
 def parse_fruit_messages(records: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def parse_fruit_messages(records: DataFrame) -> DataFrame:
                           & F.col("value").isNotNull())
     parsed = base.select(
         "topic", "kafka_partition", "kafka_offset", "msg_key",
-        F.when(topic == "fruit-json", j.getField("fruit"))
+        F.when(topic == "fruit-json", json_string("value", "fruit"))
          .when(F.size(parts) == 3, F.get(parts, 0)).alias("fruit"),
         F.when(topic == "fruit-json", j.getField("number"))
          .when(F.size(parts) == 3, digits(F.get(parts, 1), "int")).alias("number"),

@@ -45,3 +45,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All micro-batch folders of a sink written by :func:`write_batch`."""
     return spark.read.schema(schema).parquet(root).drop("batch")
+
+
+def earlier_batches(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` wrote; empty before the first one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch bigint").parquet(root).filter(f"batch < {batch_id}").drop("batch")

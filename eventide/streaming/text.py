@@ -13,36 +13,32 @@ from eventide.session import job_dir, ship_package
 from eventide.sources.tables import stream_table
 from eventide.streaming.runner import read_batches, run_to_end, run_with_restarts, write_batch
 
-WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, token string, count bigint, version bigint"
+SECOND_COUNT_SCHEMA = "second timestamp, token string, count bigint"
 
 
-def windowed_char_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def windowed_char_count_stream(spark: SparkSession, base_dir: str, job: str | None = None) -> DataFrame:
     """The packaged streaming job: character counts over 5-second windows sliding every
     second of arrival time.
 
-    Update mode with a watermark keeps only open windows in state; every
-    micro-batch writes the windows it changed to its own folder, and the sink
-    content is the latest version of each window.
+    Each micro-batch counts characters per second and writes those few rows to
+    its own folder, so no line is too late to count and a restarted ``job``
+    continues its table.  A window is the sum of its five seconds.
     """
-    root = job_dir(spark, "windowed_char_count")
+    root = job_dir(spark, "windowed_char_count", job)
     lines = stream_table(spark, base_dir, "text_lines")
-    tokens = lines.select("arrival_ts", F.explode(char_tokens("line")).alias("token"))
-    counts = (tokens.withWatermark("arrival_ts", "5 seconds")
-              .groupBy(F.window("arrival_ts", "5 seconds", "1 second").alias("w"), "token")
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "token", "count"))
+    tokens = lines.select(F.date_trunc("second", "arrival_ts").alias("second"), F.explode(char_tokens("line")).alias("token"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("version", F.lit(batch_id)), f"{root}/out", batch_id)
+        write_batch(batch.groupBy("second", "token").agg(F.count(F.lit(1)).alias("count")), f"{root}/out", batch_id)
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(sink)
+    q = (tokens.writeStream.foreachBatch(sink)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
-    versions = read_batches(spark, f"{root}/out", WINDOW_COUNT_SCHEMA)
-    latest = versions.groupBy("window_start", "window_end", "token").agg(
-        F.max(F.struct("version", "count")).getField("count").alias("count"))
-    return latest
+    seconds = read_batches(spark, f"{root}/out", SECOND_COUNT_SCHEMA).groupBy("second", "token").agg(F.sum("count").alias("count"))
+    starts = F.sequence(F.col("second") - F.expr("INTERVAL 4 SECONDS"), F.col("second"), F.expr("INTERVAL 1 SECOND"))
+    return (seconds.select(F.explode(starts).alias("window_start"), "token", "count")
+            .groupBy("window_start", "token").agg(F.sum("count").alias("count"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).alias("window_end"), "token", "count"))
 
 
 class LineCounter:
@@ -65,7 +61,7 @@ class LineCounter:
 
 
 def checkpointed_line_fanout(spark: SparkSession, base_dir: str, attempts: int = 5,
-                             delay_s: float = 30.0) -> DataFrame:
+                             delay_s: float = 30.0, job: str | None = None) -> DataFrame:
     """``socket-a`` lines mapped to ``(line, 1)`` and fed to sinks ``1`` and ``2`` from one
     stream, restarted from its checkpoint up to ``attempts`` times ``delay_s`` apart.
 
@@ -74,7 +70,7 @@ def checkpointed_line_fanout(spark: SparkSession, base_dir: str, attempts: int =
     replayed batch replaces its own output.
     """
     ship_package(spark)
-    root = job_dir(spark, "checkpointed_line_fanout")
+    root = job_dir(spark, "checkpointed_line_fanout", job)
     lines = stream_table(spark, base_dir, "text_lines").filter(F.col("source") == "socket-a")
     mapped = lines.select("line_id", "line").mapInPandas(LineCounter(), "line_id long, line string, count int")
 

@@ -4,7 +4,7 @@ Spark advances its watermark between micro-batches, so rows of one batch are
 never late against each other.  This job applies the per-record rule instead:
 inside each micro-batch the watermark before a row is the largest event time
 among earlier arrivals (the running maximum of the ordered scan), carried
-across batches by one number kept per batch in the checkpoint folder.  Kept
+across batches by one number that each batch writes beside its counts.  Kept
 rows are counted per (key, window); every batch writes its partial counts to
 its own folder, so a replayed batch replaces its output and the sink content
 is the sum per window.
@@ -12,55 +12,31 @@ is the sum per window.
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.plans.ids import late_rows
-from eventide.session import ensure_dir, job_dir, local_path
+from eventide.session import job_dir
 from eventide.sources.feeds import tick_events
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import read_batches, run_to_end, write_batch
+from eventide.streaming.runner import earlier_batches, read_batches, run_to_end, write_batch
 
+STATE_SCHEMA = "max_event_ms bigint"
 COUNT_SCHEMA = "key string, window_start_ms bigint, count bigint"
 
 
-def _carried_max(state_dir: str, batch_id: int) -> int | None:
-    """Largest event time seen before ``batch_id`` (from the latest earlier batch)."""
-    path = local_path(state_dir)
-    if not os.path.isdir(path):
-        return None
-    earlier = sorted(int(f.split(".")[0]) for f in os.listdir(path)
-                     if f.endswith(".json") and int(f.split(".")[0]) < batch_id)
-    if not earlier:
-        return None
-    with open(os.path.join(path, f"{earlier[-1]}.json"), encoding="utf-8") as fh:
-        return json.load(fh)["max_event_ms"]
-
-
-def _save_max(state_dir: str, batch_id: int, value: int | None) -> None:
-    path = local_path(state_dir)
-    ensure_dir(path)
-    tmp = os.path.join(path, f".{batch_id}.tmp")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump({"max_event_ms": value}, fh)
-    os.replace(tmp, os.path.join(path, f"{batch_id}.json"))
-
-
-def tick_window_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def tick_window_counts_stream(spark: SparkSession, base_dir: str, job: str | None = None) -> DataFrame:
     """Per-key counts of clock events in 10-second event-time windows, rows behind the
     5-second watermark at their arrival dropped; checkpointed and restartable."""
-    root = job_dir(spark, "tick_window_counts")
+    root = job_dir(spark, "tick_window_counts", job)
     state_dir = f"{root}/watermark"
     events = tick_events(stream_table(spark, base_dir, "tick_lines"))
 
     def one_batch(batch: DataFrame, batch_id: int) -> None:
-        carried = _carried_max(state_dir, batch_id)
+        carried = earlier_batches(spark, state_dir, STATE_SCHEMA, batch_id).agg(F.max("max_event_ms")).first()[0]
         stamped = late_rows(batch, ["arrival_ts", "line_seq"], "event_ms", "10 seconds", "5 seconds")
         if carried is not None:
-            wm = F.greatest(F.col("watermark_ms"), F.lit(carried - 5000))
+            wm = F.greatest(F.col("watermark_ms"), F.lit(carried - 5000).cast("long"))
             stamped = stamped.withColumn("watermark_ms", wm).withColumn(
                 "is_late", F.col("window_start_ms") + 10_000 <= F.col("watermark_ms"))
         stamped.persist()
@@ -68,11 +44,9 @@ def tick_window_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
             counts = (stamped.filter(~F.col("is_late")).groupBy("key", "window_start_ms")
                       .agg(F.count(F.lit(1)).alias("count")))
             write_batch(counts, f"{root}/out", batch_id)
-            batch_max = stamped.agg(F.max("event_ms")).collect()[0][0]
+            write_batch(stamped.agg(F.max("event_ms").alias("max_event_ms")), state_dir, batch_id)
         finally:
             stamped.unpersist()
-        both = [v for v in (carried, batch_max) if v is not None]
-        _save_max(state_dir, batch_id, max(both) if both else None)
 
     q = (events.writeStream.foreachBatch(one_batch).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())

@@ -11,14 +11,15 @@ from eventide.sources.topics import RECORD_COLUMNS, subscribe_pattern
 from eventide.streaming.runner import run_to_end
 
 
-def topic_pattern_scan_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_pattern_scan_stream(spark: SparkSession, base_dir: str, job: str | None = None) -> DataFrame:
     """Records of every ``lines-test-<digit>`` topic, read as a stream into a Parquet
-    sink (exactly once through the sink's commit log) and returned from it.
+    sink (exactly once through the sink's commit log) and returned from it.  A ``job`` named
+    again goes on after the records that it has read.
 
     On a live broker the same plan starts from
     :func:`eventide.sources.topics.kafka_stream` with ``subscribePattern``.
     """
-    root = job_dir(spark, "topic_pattern_scan")
+    root = job_dir(spark, "topic_pattern_scan", job)
     stream = subscribe_pattern(stream_table(spark, base_dir, "topic_messages"), LINES_TOPICS)
     q = (stream.select(*RECORD_COLUMNS).writeStream.format("parquet")
          .option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint")
