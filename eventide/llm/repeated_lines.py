@@ -13,11 +13,10 @@ from every line on, and back from every line, together cover every longer run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from eventide.session import ship_package
 from eventide.sources.tables import read_table
@@ -84,7 +83,7 @@ def repeated_runs(docs: DataFrame, key: str, text: str, min_words: int) -> DataF
     return later.join(places.select("doc", "seq", "at"), ["doc", "seq"]).groupBy("doc").agg(F.collect_list("at").alias("lines"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _without(texts: pa.Array, gone: pa.Array) -> pa.Array:
     def cut(text: str, lines: list[int]) -> str:
         dropped = set(lines)
