@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.simple8b import BLOCK, pack, unpack
-from eventide.llm.token_ids import TextEncoder, encode_slices, kept, load_tokenizer
+from eventide.llm.token_ids import FREQUENT_PIECES, TextEncoder, encode_slices, kept, load_tokenizer
 from eventide.session import checkpoint_root, ship_package
 from eventide.sources.tables import read_table
 
@@ -68,6 +68,7 @@ def write_token_files(docs: DataFrame, path: str, spec: str, key: str = "doc_id"
                 if out.num_rows:
                     before = out.column(2)[-1].as_py() + out.column(3)[-1].as_py()
                 yield out
+        encoder.forget(FREQUENT_PIECES)
 
     (rows.repartitionByRange("key").sortWithinPartitions("key", "text")
      .mapInArrow(coded, f"key {key_type}, shard int, offset long, n_tokens long, words binary, block_offsets array<int>")

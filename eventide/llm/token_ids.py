@@ -28,7 +28,8 @@ from eventide.sources.tables import read_table
 
 LEAF = 4096            # bytes of unsplit text that are encoded in one go
 KEPT_PIECES = 500_000  # distinct pieces a worker remembers before it forgets most of them
-SLICE = 1 << 20        # characters handled at a time inside an Arrow batch
+FREQUENT_PIECES = 20_000  # those that it keeps for its next task
+SLICE = 1 << 19        # characters handled at a time inside an Arrow batch
 
 
 def load_tokenizer(path: str | None = None) -> str:
@@ -81,9 +82,12 @@ class TextEncoder:
 
     def forget(self, kept: int) -> None:
         """Keep only the pieces that came first, which are mostly the frequent ones."""
-        for pieces in (self.first, self.spaced, self.exact):
-            for piece in [p for p, row in pieces.items() if row >= kept]:
-                del pieces[piece]
+        if len(self.starts) <= kept:
+            return
+        old = (self.first, self.spaced, self.exact)
+        self.first, self.spaced, self.exact = _Pieces(self, ""), _Pieces(self, " "), _Pieces(self, "")
+        for before, after in zip(old, (self.first, self.spaced, self.exact)):
+            after.update((piece, row) for piece, row in before.items() if row < kept)
         self.odd = {row for row in self.odd if row < kept}
         self.flat = self.flat[:self.starts[kept]].copy()
         self.starts, self.lengths = self.starts[:kept].copy(), self.lengths[:kept].copy()
@@ -210,6 +214,14 @@ def encode_slices(encoder: TextEncoder, texts: pa.Array) -> Iterator[tuple[np.nd
         yield encoder.encode([x or "" for x in texts[a:b].to_pylist()])
 
 
+def encode_task(spec: str, batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and offsets of all slices of a task's batches; afterwards the worker's memory is freed."""
+    encoder = kept(TextEncoder, spec)
+    for texts in batches:
+        yield from encode_slices(encoder, texts)
+    encoder.forget(FREQUENT_PIECES)
+
+
 def _lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
 
@@ -218,10 +230,8 @@ def encode(text: Column | str, spec: str) -> Column:
     """Token ids (``array<int>``) of a text column."""
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = kept(TextEncoder, spec)
-        for texts in batches:
-            for ids, offsets in encode_slices(encoder, texts):
-                yield _lists(ids, offsets)
+        for ids, offsets in encode_task(spec, batches):
+            yield _lists(ids, offsets)
 
     return ids_of(text)
 
@@ -249,11 +259,10 @@ def encode_documents(docs: DataFrame, spec: str, text: str = "text", ids: str =
 
     @F.arrow_udf("ids array<int>, decoded string")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, decoder = kept(TextEncoder, spec), kept(TextDecoder, spec)
-        for texts in batches:
-            for found, offsets in encode_slices(encoder, texts):
-                again = [decoder.decode(found[a:b]) for a, b in zip(offsets, offsets[1:])]
-                yield pa.StructArray.from_arrays([_lists(found, offsets), pa.array(again, pa.string())], ["ids", "decoded"])
+        decoder = kept(TextDecoder, spec)
+        for found, offsets in encode_task(spec, batches):
+            again = [decoder.decode(found[a:b]) for a, b in zip(offsets, offsets[1:])]
+            yield pa.StructArray.from_arrays([_lists(found, offsets), pa.array(again, pa.string())], ["ids", "decoded"])
 
     rows = docs.select(F.struct("*").alias("_row"), both(text).alias("_tokens"))
     return rows.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in (ids, decoded)],
