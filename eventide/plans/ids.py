@@ -148,8 +148,7 @@ def host_scan_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backdoor scans of each target host grouped into sessions split by quiet gaps
     of more than 30 minutes.
 
-    Spark's session windows merge sessions map-side before the shuffle, so a
-    host scanned all week arrives at its final task as a few partial sessions.
+    The scans of one host meet in one task, where they are merged into sessions.
     """
     a = (ids_alerts(_records(spark, base_dir))
          .filter((F.col("ruleid") == SCAN_RULE) & F.col("event_ts").isNotNull()
