@@ -7,10 +7,11 @@ All jobs share one parse (:mod:`eventide.sources.ids`): JSON with an object
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import duration_ms, ordered_scan, time_bucket
+from eventide.operators.sessions import gap_slice, number_slices
 from eventide.sources.ids import CALLBACK_RULE, SCAN_RULE, ids_alerts, ids_quarantine
 from eventide.sources.tables import read_table
 
@@ -42,24 +43,26 @@ def ids_quarantine_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return ids_quarantine(_records(spark, base_dir))
 
 
-def scan_callback_alerts(alerts: DataFrame, within: str = "30 minutes",
-                         bucket: str = BUCKET) -> DataFrame:
-    """Scan-then-callback alerts per host from typed, de-duplicated records.
+def addressed() -> Column:
+    """Whether a record has its rule, time and both addresses."""
+    return (F.col("ruleid").isNotNull() & F.col("event_ms").isNotNull()
+            & F.col("sip").isNotNull() & F.col("dip").isNotNull())
+
+
+def scans_with_callback(alerts: DataFrame, within: str = "30 minutes", bucket: str = BUCKET) -> DataFrame:
+    """All scans, each with the callback that owns it and whether it is in that callback's run.
 
     A scan (rule 41472) targets host ``dip``; a callback (rule 41533) comes from
     host ``sip``.  Per host, events are ordered by time, callbacks first on ties,
     then partition and offset.  Each callback owns the host's scans since its
-    previous callback; those under ``within`` before it form its run, and a
-    non-empty run gives one alert naming the run's earliest scan.
+    previous callback; those under ``within`` before it form its run.
 
     Every scan finds its owning callback with an ordered scan keyed by host, so
-    a busy host is spread over time buckets; the runs are then reduced with a
-    partial aggregation keyed by (host, callback).
+    a busy host is spread over time buckets.  Returns ``host, sip, event_ms,
+    kafka_partition, kafka_offset, cb, in_run``.
     """
-    usable = alerts.filter(F.col("ruleid").isNotNull() & F.col("event_ms").isNotNull()
-                           & F.col("sip").isNotNull() & F.col("dip").isNotNull())
     is_scan = F.col("ruleid") == SCAN_RULE
-    events = (usable.filter(F.col("ruleid").isin(SCAN_RULE, CALLBACK_RULE))
+    events = (alerts.filter(addressed() & F.col("ruleid").isin(SCAN_RULE, CALLBACK_RULE))
               .select(F.when(is_scan, F.col("dip")).otherwise(F.col("sip")).alias("host"),
                       F.when(is_scan, F.lit(1)).otherwise(F.lit(0)).alias("kind"), "event_ms",
                       "kafka_partition", "kafka_offset", "sip", "dip"))
@@ -68,8 +71,18 @@ def scan_callback_alerts(alerts: DataFrame, within: str = "30 minutes",
              .next_where("cb", F.col("kind") == 0,
                          F.struct("event_ms", "kafka_partition", "kafka_offset", "dip"))
              .apply())
-    runs = owned.filter((F.col("kind") == 1) & F.col("cb").isNotNull()
-                        & (F.col("cb.event_ms") - F.col("event_ms") < duration_ms(within)))
+    in_run = F.coalesce(F.col("cb.event_ms") - F.col("event_ms") < duration_ms(within), F.lit(False))
+    return owned.filter(F.col("kind") == 1).withColumn("in_run", in_run).drop("kind", "dip")
+
+
+def scan_callback_alerts(alerts: DataFrame, within: str = "30 minutes",
+                         bucket: str = BUCKET) -> DataFrame:
+    """Scan-then-callback alerts per host from typed, de-duplicated records.
+
+    A callback with a non-empty run of scans (:func:`scans_with_callback`) gives
+    one alert, which names the run's earliest scan.
+    """
+    runs = scans_with_callback(alerts, within, bucket).filter("in_run")
     first = runs.groupBy("host", "cb").agg(
         F.min(F.struct("event_ms", "kafka_partition", "kafka_offset", "sip")).alias("first"))
     return first.select(F.col("first.event_ms").alias("start_time"),
@@ -78,10 +91,56 @@ def scan_callback_alerts(alerts: DataFrame, within: str = "30 minutes",
                         F.col("cb.dip").alias("info1"), F.lit(ALERT_MSG).alias("msg"))
 
 
+def _scans_and_callbacks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ids_alerts(_records(spark, base_dir), F.col("ruleid").isin(SCAN_RULE, CALLBACK_RULE))
+
+
 def scan_callback_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alert when a host scanned for a router backdoor starts botnet traffic within
     30 minutes; keyed by host, one alert per callback."""
-    return scan_callback_alerts(ids_alerts(_records(spark, base_dir)))
+    return scan_callback_alerts(_scans_and_callbacks(spark, base_dir))
+
+
+def scanner_infection_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scanning address: its scans, the hosts it scanned and how many of them then
+    started botnet traffic, with its first and last scan (epoch ms).
+
+    Every scanner in an alert's run counts, not only the one the alert names.
+    """
+    per_host = (scans_with_callback(_scans_and_callbacks(spark, base_dir)).groupBy("sip", "host")
+                .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("in_run").cast("bigint")).alias("infected"),
+                     F.min("event_ms").alias("first"), F.max("event_ms").alias("last")))
+    return per_host.groupBy("sip").agg(
+        F.sum("n").alias("scans"), F.count(F.lit(1)).alias("hosts"), F.sum("infected").alias("infected_hosts"),
+        F.min("first").alias("first_scan"), F.max("last").alias("last_scan"))
+
+
+def callback_precursor_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules that fire against a host in the 30 minutes before it starts botnet traffic:
+    candidates for new alert patterns.
+
+    Per rule: the callbacks it precedes, their hosts, their share of all
+    callbacks, and all records of the rule.  Records are reduced to their first
+    and last time per host, rule and half hour, which decides for every callback
+    in this or the next half hour; so records and callbacks are never paired.
+    """
+    width = duration_ms("30 minutes")
+    records = ids_alerts(_records(spark, base_dir), addressed())
+    half_hour = F.col("event_ms") - F.pmod("event_ms", F.lit(width))
+    fired = (records.groupBy(F.col("dip").alias("host"), "ruleid", half_hour.alias("at"))
+             .agg(F.min("event_ms").alias("first"), F.max("event_ms").alias("last")))
+    # Seen from a callback's half hour: the first record in it and the last one in the half hour before.
+    seen = (fired.select("host", "ruleid", F.explode(F.array(
+                F.struct(F.col("at"), F.col("first"), F.lit(None).cast("bigint").alias("last")),
+                F.struct((F.col("at") + width).alias("at"), F.lit(None).cast("bigint").alias("first"), F.col("last")))).alias("s"))
+            .groupBy("host", "ruleid", "s.at").agg(F.min("s.first").alias("first"), F.max("s.last").alias("last")))
+    callbacks = records.filter(F.col("ruleid") == CALLBACK_RULE).select(F.col("sip").alias("host"), "event_ms", half_hour.alias("at"))
+    precedes = (F.col("first") < F.col("event_ms")) | (F.col("last") > F.col("event_ms") - width)
+    per_host = callbacks.join(seen, ["host", "at"]).filter(precedes).groupBy("ruleid", "host").agg(F.count(F.lit(1)).alias("n"))
+    per_rule = per_host.groupBy("ruleid").agg(F.sum("n").alias("callbacks"), F.count(F.lit(1)).alias("hosts"))
+    return (per_rule.join(records.groupBy("ruleid").agg(F.count(F.lit(1)).alias("records")), "ruleid")
+            .select("ruleid", "callbacks", "hosts",
+                    (F.col("callbacks") / callbacks.agg(F.count(F.lit(1))).scalar()).alias("share"), "records"))
 
 
 def alert_messages(alerts: DataFrame, topic: str = "ids-alerts") -> DataFrame:
@@ -146,15 +205,16 @@ def ids_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def host_scan_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backdoor scans of each target host grouped into sessions split by quiet gaps
-    of more than 30 minutes.
-
-    The scans of one host meet in one task, where they are merged into sessions.
-    """
-    a = (ids_alerts(_records(spark, base_dir))
-         .filter((F.col("ruleid") == SCAN_RULE) & F.col("event_ts").isNotNull()
-                 & F.col("dip").isNotNull()))
-    s = (a.groupBy("dip", F.session_window("event_ts", "30 minutes").alias("s"))
-         .agg(F.count(F.lit(1)).alias("scans"), F.collect_set("sip").alias("_sips")))
-    return s.select("dip", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "scans",
-                    F.size("_sips").cast("bigint").alias("scanners"))
+    of more than 30 minutes, with the number of distinct scanners."""
+    gap = "30 minutes"
+    scans = ids_alerts(_records(spark, base_dir), (F.col("ruleid") == SCAN_RULE) & F.col("event_ts").isNotNull()
+                       & F.col("dip").isNotNull())
+    parts = scans.groupBy("dip", gap_slice("event_ts", gap).alias("slice"), "sip").agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("n"))
+    slices = parts.groupBy("dip", "slice").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    numbered = number_slices(slices, ["dip"], gap).select("dip", "slice", "session_start")
+    per_scanner = parts.join(numbered, ["dip", "slice"]).groupBy("dip", "session_start", "sip").agg(
+        F.max("last").alias("last"), F.sum("n").alias("n"))
+    return per_scanner.groupBy("dip", "session_start").agg(
+        (F.max("last") + F.expr(f"INTERVAL {gap}")).alias("session_end"), F.sum("n").alias("scans"),
+        F.count("sip").alias("scanners"))

@@ -32,7 +32,8 @@ SELECT topic, kafka_partition, kafka_offset, kafka_ts, ruleid, sip, dip, sport,
 FROM v
 """
 
-SCAN_CALLBACK_ALERTS = IDS_RECORDS + r"""
+# Scans and callbacks per host; cb is the next callback after each event.
+SCANS_WITH_CALLBACK = IDS_RECORDS + r"""
 , ev AS (
   SELECT dip AS host, 1 AS kind, event_ms, kafka_partition, kafka_offset, sip, dip FROM v
   WHERE ruleid = 41472 AND event_ms IS NOT NULL AND sip IS NOT NULL AND dip IS NOT NULL
@@ -45,6 +46,9 @@ o AS (
               OVER (PARTITION BY host ORDER BY event_ms, kind, kafka_partition, kafka_offset
                     ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS cb
   FROM ev)
+"""
+
+SCAN_CALLBACK_ALERTS = SCANS_WITH_CALLBACK + r"""
 SELECT min(event_ms) AS start_time, cb.ms AS end_time,
        arg_min(sip, {'a': event_ms, 'b': kafka_partition, 'c': kafka_offset}) AS sip,
        host AS dip, cb.dip AS info1,
@@ -95,3 +99,37 @@ FROM ids_records
 WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
    OR json_type(value, '$.payload') IS DISTINCT FROM 'OBJECT'
 """
+
+SCANNERS_WITH_INFECTED_HOSTS = SCANS_WITH_CALLBACK + r"""
+SELECT sip, count(*) AS scans, count(DISTINCT host) AS hosts,
+       count(DISTINCT CASE WHEN cb.ms - event_ms < 1800000 THEN host END) AS infected_hosts,
+       min(event_ms) AS first_scan, max(event_ms) AS last_scan
+FROM o WHERE kind = 1 GROUP BY sip
+"""
+
+RULES_BEFORE_CALLBACKS = IDS_RECORDS + r"""
+, u AS (SELECT * FROM v WHERE ruleid IS NOT NULL AND event_ms IS NOT NULL AND sip IS NOT NULL AND dip IS NOT NULL),
+c AS (SELECT * FROM u WHERE ruleid = 41533),
+m AS (
+  SELECT DISTINCT u.ruleid, c.topic, c.kafka_partition, c.kafka_offset, c.sip
+  FROM u JOIN c ON u.dip = c.sip AND u.event_ms < c.event_ms AND c.event_ms - u.event_ms < 1800000),
+n AS (SELECT ruleid, count(*) AS records FROM u GROUP BY ruleid)
+SELECT ruleid, count(*) AS callbacks, count(DISTINCT sip) AS hosts,
+       count(*) / (SELECT count(*) FROM c) AS share, any_value(records) AS records
+FROM m JOIN n USING (ruleid) GROUP BY ruleid
+"""
+
+INGESTED_MESSAGES_PER_PARTITION = r"""
+WITH m AS (
+  SELECT topic, kafka_partition, kafka_offset, count(*) AS n,
+         any_value(CASE WHEN NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'bad_json'
+                        WHEN json_type(value, '$.payload') IS DISTINCT FROM 'OBJECT' THEN 'no_payload'
+                        ELSE 'typed' END) AS place
+  FROM ids_records GROUP BY ALL)
+SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       count(*) AS messages, sum(n)::BIGINT - count(*) AS copies,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing,
+       count(*) FILTER (place = 'typed') AS typed, count(*) FILTER (place = 'bad_json') AS bad_json,
+       count(*) FILTER (place = 'no_payload') AS no_payload
+FROM m GROUP BY topic, kafka_partition
+"""

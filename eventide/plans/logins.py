@@ -235,15 +235,12 @@ def pattern_any_loop(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unconditioned one-or-more loop over each user's logins, no time bound.
 
     Every row matches and the loop may not skip a matching row, so the matches
-    are the contiguous runs of a user's rows: ``n(n+1)/2`` for ``n`` rows.  One
-    output row per match reports its first event and its length; the runs are
-    generated next to their first row, so no task holds a whole user.
+    are the contiguous runs of a user's rows.  Each row is the first event of one
+    run per row from itself on: ``matches`` gives their number.
     """
     ev = _events(spark, base_dir)
     totals = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     pos = P._scan(ev, USER, ORDER, BUCKET).running("_pos", "count", F.lit(1)).apply()
-    return (pos.join(totals, "user_id")
-            .select("user_id", F.col("line_seq").alias("first_seq"), "type",
-                    F.col("time").alias("timestamp"),
-                    F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n") - F.col("_pos") + 1))
-                    .alias("match_len")))
+    return pos.join(totals, "user_id").select("user_id", F.col("line_seq").alias("first_seq"), "type",
+                                              F.col("time").alias("timestamp"),
+                                              (F.col("_n") - F.col("_pos") + 1).alias("matches"))

@@ -206,8 +206,8 @@ CONTIGUOUS_RUNS_BY_FIRST_EVENT = LOGIN_EVENTS + r"""
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY arrival_ts, line_seq) AS p,
          count(*) OVER (PARTITION BY user_id) AS c
   FROM ev)
-SELECT user_id, line_seq AS first_seq, type, time AS timestamp, g.generate_series AS match_len
-FROM n, generate_series(1, c - p + 1) AS g
+SELECT user_id, line_seq AS first_seq, type, time AS timestamp, c - p + 1 AS matches
+FROM n
 """
 
 LOGIN_QUARANTINE = r"""

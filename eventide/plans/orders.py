@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import time_bucket
+from eventide.operators.sessions import with_sessions
 from eventide.sources.tables import read_table
 
 ORDER = ["arrival_ts", "order_seq"]
@@ -18,15 +19,12 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_session_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's stream-A and stream-B orders paired inside arrival-time sessions of
     5 s gap formed over both streams together."""
-    o = _orders(spark, base_dir).filter(F.col("user_id").isNotNull())
-    s = (o.groupBy("user_id", F.session_window("arrival_ts", "5 seconds").alias("s"))
-         .agg(F.collect_list(F.when(F.col("stream") == "A", F.struct("order_seq", "amount"))).alias("_a"),
-              F.collect_list(F.when(F.col("stream") == "B", F.struct("order_seq", "amount"))).alias("_b")))
-    pairs = (s.filter((F.size("_a") > 0) & (F.size("_b") > 0))
-             .select("user_id", F.explode("_a").alias("a"), "_b")
-             .select("user_id", "a", F.explode("_b").alias("b")))
-    return pairs.select("user_id", F.col("a.order_seq").alias("a_seq"), F.col("b.order_seq").alias("b_seq"),
-                        F.col("a.amount").alias("a_amount"), F.col("b.amount").alias("b_amount"))
+    orders = with_sessions(_orders(spark, base_dir).filter(F.col("user_id").isNotNull()), ["user_id"], "arrival_ts", "5 seconds")
+    a, b = (orders.filter(F.col("stream") == s).select("user_id", "session_start", F.col("order_seq").alias(f"{s}_seq"),
+                                                       F.col("amount").alias(f"{s}_amount")) for s in ("A", "B"))
+    return a.join(b, ["user_id", "session_start"]).select(
+        "user_id", F.col("A_seq").alias("a_seq"), F.col("B_seq").alias("b_seq"),
+        F.col("A_amount").alias("a_amount"), F.col("B_amount").alias("b_amount"))
 
 
 # Stream A orders above 2 together with stream B orders below 2, duplicates kept.

@@ -13,6 +13,7 @@ from eventide.functions.text import char_tokens as char_tokens_expr
 from eventide.functions.text import word_runs, word_tokens as word_tokens_expr
 from eventide.operators.ordered import ordered_scan, time_bucket
 from eventide.operators.routing import project_positions
+from eventide.operators.sessions import with_sessions
 from eventide.sources.tables import read_table
 
 BUCKET = "1 hour"
@@ -127,19 +128,13 @@ def session_window_line_join(spark: SparkSession, base_dir: str) -> DataFrame:
     formed over both sockets together.
 
     Rows further apart than the gap still pair when other rows bridge them.
-    Sessions are merged map-side, then each session's left and right
-    occurrences are crossed; that cross product is the join's result.
     """
-    occ = _sides(spark, base_dir)
-    s = (occ.groupBy("token", F.session_window("arrival_ts", "5 seconds").alias("s"))
-         .agg(F.collect_list(F.when(F.col("side") == 1, F.col("line_id"))).alias("_l"),
-              F.collect_list(F.when(F.col("side") == 2, F.col("line_id"))).alias("_r")))
-    pairs = (s.filter((F.size("_l") > 0) & (F.size("_r") > 0))
-             .select("token", F.explode("_l").alias("left_id"), "_r")
-             .select("token", "left_id", F.explode("_r").alias("right_id")))
+    occ = with_sessions(_sides(spark, base_dir), ["token"], "arrival_ts", "5 seconds")
+    left = occ.filter(F.col("side") == 1).select("token", "session_start", F.col("line_id").alias("left_id"))
+    right = occ.filter(F.col("side") == 2).select("token", "session_start", F.col("line_id").alias("right_id"))
     t = F.col("token")
     joined = F.concat(t, F.lit("9001"), t, F.lit("|"), t, F.lit("9001"), t)
-    return pairs.select("token", "left_id", "right_id", joined.alias("joined"))
+    return left.join(right, ["token", "session_start"]).select("token", "left_id", "right_id", joined.alias("joined"))
 
 
 def tumbling_window_line_join(spark: SparkSession, base_dir: str) -> DataFrame:

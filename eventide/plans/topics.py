@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import comma_tokens
+from eventide.operators.ordered import ordered_scan, time_bucket
 from eventide.sources.tables import read_table
 from eventide.sources.topics import RECORD_COLUMNS, parse_fruit_messages, subscribe_pattern
 
@@ -66,3 +67,21 @@ def fruit_json_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed fruit records re-encoded as JSON messages for one topic
     (see :func:`eventide.sinks.topics.publish`)."""
     return fruit_messages(fruit_message_parse(spark, base_dir))
+
+
+def fruit_topic_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ``fruit-kv`` message with the latest ``fruit-kv-1`` message of the same key.
+
+    Latest by the times in the messages, at most the left one's; on equal times
+    the larger partition, then offset.  Messages without such a partner stay, with
+    nulls; null keys match nothing.
+    """
+    fruit = fruit_message_parse(spark, base_dir).filter(F.col("topic").isin("fruit-kv", "fruit-kv-1"))
+    sided = fruit.withColumn("left", F.col("topic") == "fruit-kv")
+    keyless = sided.filter(F.col("left") & F.col("msg_key").isNull()).withColumn("r", F.lit(None))
+    order = ["time_ms", "left", "kafka_partition", "kafka_offset"]
+    paired = (ordered_scan(sided.filter(F.col("msg_key").isNotNull()), ["msg_key"], order, time_bucket("time_ms", "1 hour", unit="ms"))
+              .prev_where("r", ~F.col("left"), F.struct("fruit", "number", "time_ms")).apply().filter("left"))
+    return paired.unionByName(keyless).select(
+        "kafka_partition", "kafka_offset", "msg_key", "fruit", "number", "time_ms",
+        *[F.col("r")[c].alias(f"right_{c}") for c in ("fruit", "number", "time_ms")])

@@ -46,6 +46,18 @@ SELECT * FROM (SELECT * FROM j UNION ALL SELECT * FROM k)
 WHERE fruit IS NOT NULL AND number IS NOT NULL AND time_ms IS NOT NULL
 """
 
+FRUIT_WITH_LATEST_OF_OTHER_TOPIC = f"""
+WITH fruit AS ({FRUIT_RECORDS}),
+p AS (
+  SELECT l.*, r.fruit AS right_fruit, r.number AS right_number, r.time_ms AS right_time_ms,
+         row_number() OVER (PARTITION BY l.kafka_partition, l.kafka_offset
+                            ORDER BY r.time_ms DESC NULLS LAST, r.kafka_partition DESC, r.kafka_offset DESC) AS nth
+  FROM fruit l LEFT JOIN fruit r ON r.topic = 'fruit-kv-1' AND l.msg_key = r.msg_key AND r.time_ms <= l.time_ms
+  WHERE l.topic = 'fruit-kv')
+SELECT kafka_partition, kafka_offset, msg_key, fruit, number, time_ms, right_fruit, right_number, right_time_ms
+FROM p WHERE nth = 1
+"""
+
 WORD_TOTALS = "SELECT word, sum(frequency) AS frequency FROM word_counts GROUP BY word"
 
 WORDS_TOTALLING_TWO = ("SELECT word, sum(frequency) AS frequency FROM word_counts GROUP BY word "

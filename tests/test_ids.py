@@ -16,6 +16,8 @@ CASES = [
     (I.ids_rule_counts_windowed, S.RULE_COUNTS_PER_TEN_MINUTES),
     (I.ids_late_events, S.LATE_RECORDS),
     (I.host_scan_sessions, S.SCAN_SESSIONS),
+    (I.scanner_infection_report, S.SCANNERS_WITH_INFECTED_HOSTS),
+    (I.callback_precursor_rules, S.RULES_BEFORE_CALLBACKS),
 ]
 
 

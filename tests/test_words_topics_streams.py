@@ -24,6 +24,7 @@ CASES = [
     (T.comma_list_tokens, S.LINES_TOPIC_TOKENS),
     (T.multi_topic_fanout, S.LINES_TOKEN_FANOUT),
     (T.fruit_message_parse, S.FRUIT_RECORDS),
+    (T.fruit_topic_join, S.FRUIT_WITH_LATEST_OF_OTHER_TOPIC),
     (W.word_frequency_sql, S.WORD_TOTALS),
     (W.word_frequency_having, S.WORDS_TOTALLING_TWO),
     (W.csv_file_scan, S.HASH_QUOTED_PAIRS),
@@ -37,6 +38,7 @@ CASES = [
     (XS.checkpointed_line_fanout, TS.SOCKET_A_LINES_TO_TWO_SINKS),
     (IS.ids_ingest_stream, ids_sql.IDS_TYPED),
     (IS.scan_callback_alert_stream, ids_sql.SCAN_CALLBACK_ALERTS),
+    (IS.ids_ingest_audit, ids_sql.INGESTED_MESSAGES_PER_PARTITION),
 ]
 
 
