@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans.ids import ids_ingest, scan_callback_alert
+from eventide.session import job_dir
 from eventide.sources.feeds import login_ingest, priced_events, tick_events
 from eventide.sources.ids import parse_records
 from eventide.sources.topics import parse_fruit_messages
 from eventide.functions.numbers import strict_int
 from eventide.functions.text import comma_tokens
-from eventide.streaming.ids import ids_ingest_stream, scan_callback_alert_stream
+from eventide.streaming.ids import ids_ingest_audit, ids_ingest_stream, scan_callback_alert_stream
 from eventide.streaming.text import windowed_char_count_stream
 from eventide.streaming.ticks import tick_window_counts_stream
 
@@ -41,6 +42,15 @@ def test_ingest_takes_older_records_after_newer_ones(spark, sf_small, tmp_path):
     assert rows(ids_ingest_stream(spark, str(tmp_path), job)) == rows(got)
 
 
+def test_audit_fails_when_a_message_was_written_twice(spark, sf_small):
+    job = uuid.uuid4().hex
+    assert ids_ingest_audit(spark, sf_small, job).count() > 0
+    typed = f"{job_dir(spark, 'ids_ingest', job)}/typed"
+    spark.read.parquet(typed).drop("batch").limit(1).write.parquet(f"{typed}/batch=7")
+    with pytest.raises(Exception, match="not written exactly once"):
+        ids_ingest_audit(spark, sf_small, job).collect()
+
+
 def test_alerts_are_appended_once_over_a_restart(spark, sf_small, tmp_path):
     job = uuid.uuid4().hex
     for _ in feed(spark, sf_small, "ids_records", "kafka_ts", tmp_path, later_first=False):
