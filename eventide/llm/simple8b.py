@@ -61,20 +61,20 @@ def pack(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         wide = widest[half].copy()
         np.maximum(wide[:, :half - count], widest[half][:, count - half:], out=wide[:, :half - count])
         widest[count] = wide
-        selector = np.flatnonzero(COUNTS[1:] == count)[0] + 1
-        choice[wide <= BITS[selector]] = selector
+        # Where this many ids fit, all smaller numbers did too: each step moves on by one selector.
+        choice -= wide <= BITS[1:][COUNTS[1:] == count][0]
 
     at = np.zeros(len(owner), np.int64)
     live = np.arange(len(owner))
-    found = []
+    begins = np.zeros((len(owner), BLOCK), bool)
     while len(live):
-        selector = choice[live, at[live]]
-        found.append((live, at[live], selector))
-        at[live] += COUNTS[selector]
-        live = live[at[live] < size[live]]
-    block, position, selector = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((position, block))
-    block, position, selector = block[order], position[order], selector[order]
+        here = at[live]
+        begins[live, here] = True
+        here += COUNTS[choice[live, here]]
+        at[live] = here
+        live = live[here < size[live]]
+    block, position = np.nonzero(begins)
+    selector = choice[block, position]
 
     place = np.arange(len(selector)) + np.cumsum(selector == ESCAPE) - (selector == ESCAPE)
     words = np.zeros(len(selector) + int((selector == ESCAPE).sum()), np.uint64)

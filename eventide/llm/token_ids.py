@@ -2,8 +2,8 @@
 
 ``encode`` adds the token ids of a text column and ``decode`` turns ids back
 into text, both with a tokenizer file of the ``tokenizers`` library.  A text is
-cut before spaces, where no token can cross, and each distinct piece is encoded
-once per worker.  A stretch that has no such cut (a page of digits, a base64
+cut before spaces, where no token can cross, and each distinct piece and word is
+encoded once per worker.  A stretch that has no such cut (a page of digits, a base64
 blob, a language without spaces) goes through tree concatenation: its halves
 are encoded in parallel, and around each join a growing window is encoded anew
 until its first and last token agree with both sides.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,104 +37,148 @@ def load_tokenizer(path: str | None = None) -> str:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         return f.read()
 
+
 # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
 _SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: b for b in _SHOWN} | {b: 0x100 + i for i, b in enumerate(sorted({*range(256)} - {*_SHOWN}))}
 
 
-def _in_byte_letters(word: str) -> str:
-    return word.encode().decode("latin-1").translate(BYTE_LETTERS)
+WORD_LIST_LETTERS = BYTE_LETTERS | {0: " "}  # for words with zero bytes between them
+
+# White space that holds more than one character, a space among them: no cut is safe inside it.
+_SPACE = r"[\pZ\t-\r\x1c-\x1f\x{85}]"
+WIDE_SPACE = f"{_SPACE} | {_SPACE}"
+# Runs that the tokenizer always takes as one word: Latin letters, digits, marks other than the apostrophe, a line break.
+PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[!-&(-/:-@\[-`{-~]+|(?<!\s)\n(?!\s)")
 
 
-class _Pieces(dict):
-    """Piece -> row of the encoder's table; an unknown piece is queued for encoding."""
+def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given stretches of ``flat`` in a row, and where each of them ends."""
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(total)], ends
 
-    def __init__(self, owner: TextEncoder, prefix: str):
-        super().__init__()
-        self.owner, self.prefix = owner, prefix
 
-    def __missing__(self, piece: str) -> int:
-        row = self[piece] = self.owner.queue(self.prefix + piece)
-        # White space at a piece's edge may belong to a run that the cut has split.
-        if piece[-1:].isspace() or self.prefix and (not piece or piece[0].isspace()):
-            self.owner.odd.add(row)
-        return row
+def _strings(values: pa.Array) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist()
 
 
 class TextEncoder:
     """Encodes batches of texts into one flat id array with offsets."""
 
     def __init__(self, spec: str, leaf: int = LEAF):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.bare = Tokenizer(self.tokenizer.model)  # takes a word as it is, without splitting it
+        self.listed = Tokenizer(self.tokenizer.model)  # takes words in byte letters with spaces between them
+        self.listed.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.width = np.array([len(self.bare.id_to_token(i) or "") for i in range(self.bare.get_vocab_size())])
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.leaf = leaf
-        self.odd: set[int] = set()
-        self.waiting: list[str] = []
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        # Every known piece has a row: its ids are flat[start:start + length].
+        self.rows = {"": 0}
+        self.starts, self.lengths = np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.flat = np.zeros(0, np.uint32)
-        self.first, self.spaced, self.exact = _Pieces(self, ""), _Pieces(self, " "), _Pieces(self, "")
 
     def forget(self, kept: int) -> None:
         """Keep only the pieces that came first, which are mostly the frequent ones."""
         if len(self.starts) <= kept:
             return
-        old = (self.first, self.spaced, self.exact)
-        self.first, self.spaced, self.exact = _Pieces(self, ""), _Pieces(self, " "), _Pieces(self, "")
-        for before, after in zip(old, (self.first, self.spaced, self.exact)):
-            after.update((piece, row) for piece, row in before.items() if row < kept)
-        self.odd = {row for row in self.odd if row < kept}
+        self.rows = {piece: row for piece, row in self.rows.items() if row < kept}
         self.flat = self.flat[:self.starts[kept]].copy()
         self.starts, self.lengths = self.starts[:kept].copy(), self.lengths[:kept].copy()
 
-    def queue(self, piece: str) -> int:
-        self.waiting.append(piece)
-        return len(self.starts) + len(self.waiting) - 1
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset at which each text's ids begin."""
+        import pyarrow.compute as pc
+
         if len(self.starts) > KEPT_PIECES:
             self.forget(KEPT_PIECES // 4)
-        rows: list[int] = []
-        counts = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            head, *rest = text.split(" ")
-            own = [self.first[head], *map(self.spaced.__getitem__, rest)]
-            if self.odd and not self.odd.isdisjoint(own):
-                own = [self.exact[piece] for piece in re.findall(r"\s*\S+|\s+\Z", text)]
-            counts[i] = len(own)
-            rows += own
-        self._encode_waiting()
-        taken = np.fromiter(rows, np.int64, len(rows))
-        lengths = self.lengths[taken]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.flat[np.repeat(self.starts[taken] - ends + lengths, lengths) + np.arange(total)]
-        offsets = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))]
-        return ids, offsets
-
-    def _encode_waiting(self) -> None:
-        waiting, self.waiting = self.waiting, []
-        if not waiting:
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        wide = pc.match_substring_regex(texts, WIDE_SPACE)
+        parts = pc.split_pattern(pc.if_else(wide, "", texts), " ")
+        pieces = parts.flatten()
+        first = np.concatenate(([0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False), dtype=np.int64)))
+        spaced = np.ones(len(pieces), bool)
+        spaced[first[:-1]] = False
+        taken = np.zeros(len(pieces), np.int64)
+        taken[~spaced] = self._rows_of(_strings(pieces.take(pa.array(first[:-1]))))
+        coded = pieces.filter(pa.array(spaced)).dictionary_encode()
+        taken[spaced] = self._rows_of([" " + p for p in _strings(coded.dictionary)])[coded.indices.to_numpy()]
+        odd = np.flatnonzero(wide.to_numpy(zero_copy_only=False))
+        if len(odd):
+            own = np.split(taken, first[1:-1])
+            for i in odd.tolist():
+                own[i] = self._rows_of(re.findall(r"\s*\S+|\s+\Z", texts[i].as_py()))
+            taken, first = np.concatenate(own), np.concatenate(([0], np.cumsum([len(x) for x in own])))
+        ids, ends = _gather(self.flat, self.starts[taken], self.lengths[taken])
+        return ids, np.concatenate(([0], ends))[first]
+
+    def _rows_of(self, pieces: list[str]) -> np.ndarray:
+        """The row of each piece; new pieces are encoded first."""
+        known = self.rows.get
+        rows = np.array([known(piece, -1) for piece in pieces], np.int64)
+        new = np.flatnonzero(rows < 0).tolist()
+        if new:
+            self._learn(dict.fromkeys([pieces[i] for i in new]))
+            rows[new] = [self.rows[pieces[i]] for i in new]
+        return rows
+
+    def _learn(self, pieces: dict[str, None]) -> None:
+        together = "\n".join(pieces)
+        special = [name for name in self.special if name in together]
+        words, mixed, joined = {}, [], {}
+        for piece in pieces:
+            if len(piece) > self.leaf or special and any(name in piece for name in special):
+                mixed.append(piece)
+            elif piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+                words[piece] = None  # a run of letters is one word to the tokenizer
+            else:
+                own = PLAIN_WORD.findall(piece)
+                if "".join(own) != piece:
+                    mixed.append(piece)
+                elif len(own) == 1:
+                    words[piece] = None
+                else:
+                    joined[piece] = own
+        words.update(dict.fromkeys([w for own in joined.values() for w in own if w not in self.rows]))
+        self._encode_words(list(words))
+        self._encode_mixed(mixed)
+        if joined:
+            taken = np.array([self.rows[w] for own in joined.values() for w in own], np.int64)
+            ids, ends = _gather(self.flat, self.starts[taken], self.lengths[taken])
+            self._add(joined, ids, np.diff(ends[np.cumsum([len(own) for own in joined.values()]) - 1], prepend=0))
+
+    def _add(self, pieces: Iterable[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.rows.update(zip(pieces, range(len(self.starts), len(self.starts) + len(lengths))))
+        self.starts = np.concatenate((self.starts, len(self.flat) + np.cumsum(lengths) - lengths))
+        self.lengths = np.concatenate((self.lengths, lengths))
+        self.flat = np.concatenate((self.flat, ids.astype(np.uint32)))
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encode words a thousand at a time; the tokens' widths tell where each word ends."""
+        if not words:
             return
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # short pieces: the tasks use the cores
-        # A run of letters is one word to the tokenizer, which needs no splitting.
-        words, mixed = [], []
-        for piece in waiting:
-            if len(piece) <= self.leaf:
-                (words if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()) else mixed).append(piece)
-        known = dict(zip(words, self.bare.encode_batch_fast([_in_byte_letters(w) for w in words])))
-        known.update(zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)))
-        found = [known[p].ids if p in known else self._encode_unsplit(p) for p in waiting]
+        listed = "\0".join(words).encode().decode("latin-1").translate(WORD_LIST_LETTERS).split(" ")
+        groups = [" ".join(listed[a:a + 1000]) for a in range(0, len(listed), 1000)]
+        ids = np.concatenate([np.array(e.ids, np.int64) for e in self.listed.encode_batch_fast(groups)])
+        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(w) for w in listed])) + 1
+        self._add(words, ids, np.diff(ends, prepend=0))
+
+    def _encode_mixed(self, pieces: list[str]) -> None:
+        if not pieces:
+            return
+        short = [p for p in pieces if len(p) <= self.leaf]
+        known = dict(zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False)))
+        found = [known[p].ids if p in known else self._encode_unsplit(p) for p in pieces]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate((self.starts, len(self.flat) + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.flat = np.concatenate((self.flat, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))))
+        self._add(pieces, np.fromiter((i for x in found for i in x), np.int64, int(lengths.sum())), lengths)
 
     def _encode_unsplit(self, text: str) -> list[int]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
@@ -211,7 +255,7 @@ def encode_slices(encoder: TextEncoder, texts: pa.Array) -> Iterator[tuple[np.nd
 
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     for a, b in slices(lengths):
-        yield encoder.encode([x or "" for x in texts[a:b].to_pylist()])
+        yield encoder.encode(texts[a:b])
 
 
 def encode_task(spec: str, batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
