@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import time_bucket
+from eventide.operators.ordered import ordered_scan, time_bucket
 from eventide.operators.sessions import with_sessions
 from eventide.sources.tables import read_table
 
 ORDER = ["arrival_ts", "order_seq"]
+BLOCK = 4096  # rows of the order sequence over which running totals are spread together
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,37 +46,30 @@ def order_stream_sql_union(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_union(spark, _orders(spark, base_dir))
 
 
-def _merge(a, b):
-    return F.map_zip_with(a, b, lambda k, x, y: F.coalesce(x, F.lit(0).cast("bigint"))
-                          + F.coalesce(y, F.lit(0).cast("bigint")))
-
-
 def running_category_totals(df: DataFrame, order: list[str], bucket, category: str,
                             amount: str) -> DataFrame:
     """After each row of one ordered sequence, the map of category to total so far.
 
-    Each time bucket contributes one small map of its own totals; a window
-    over the bucket maps (one row per bucket) carries the totals of all
-    earlier buckets, and rows add the amounts of their own bucket up to
-    themselves.  Adds ``totals`` (``map<string,bigint>``) and ``grand_total``.
+    Rows are numbered, and each category's running total holds from its row up
+    to the category's next row.  These stretches are cut at blocks of
+    ``BLOCK`` rows, so they are shuffled once by block and spread over their
+    rows there: the work grows with the rows times the categories, which is the
+    size of the result.  Categories and amounts must not be null.  Adds
+    ``totals`` (``map<string,bigint>``) and ``grand_total``.
     """
-    empty = F.create_map().cast("map<string,bigint>")
-    d = df.withColumn("_bk", bucket).withColumn("_amt", F.col(amount).cast("bigint"))
-    w = Window.partitionBy("_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    inner = d.withColumn("_hist", F.collect_list(F.struct(F.col(category).alias("c"),
-                                                          F.col("_amt").alias("a"))).over(w))
-    per_bucket = (d.groupBy("_bk", category).agg(F.sum("_amt").alias("_s"))
-                  .groupBy("_bk").agg(F.map_from_entries(F.collect_list(F.struct(category, "_s"))).alias("_m")))
-    bw = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(F.col("_bk").alias("_sbk"),
-                                F.aggregate(F.collect_list("_m").over(bw), empty, _merge).alias("_carry"))
-    joined = inner.join(carried, F.col("_bk") == F.col("_sbk"), "left")
-    totals = F.aggregate("_hist", F.coalesce("_carry", empty),
-                         lambda acc, x: _merge(acc, F.create_map(x["c"], x["a"])))
-    return (joined.withColumn("totals", totals)
-            .withColumn("grand_total", F.aggregate(F.map_values("totals"), F.lit(0).cast("bigint"),
-                                                   lambda a, b: a + b))
-            .drop("_bk", "_amt", "_hist", "_sbk", "_carry"))
+    end = df.count() + 1
+    numbered = ordered_scan(df, [], order, bucket).running("_n", "count", F.lit(1)).apply()
+    steps = (ordered_scan(numbered, [category], ["_n"], F.floor(F.col("_n") / BLOCK))
+             .running("_total", "sum", F.col(amount).cast("bigint")).lead("_next", F.col("_n")).apply()
+             .withColumn("_last", F.coalesce("_next", F.lit(end)) - 1))
+    blocks = steps.withColumn("_block", F.explode(F.sequence(F.floor(F.col("_n") / BLOCK), F.floor(F.col("_last") / BLOCK))))
+    start = F.col("_block") * BLOCK
+    held = blocks.repartition("_block").withColumn(
+        "_at", F.explode(F.sequence(F.greatest("_n", start), F.least("_last", start + BLOCK - 1))))
+    return held.groupBy("_block", "_at").agg(
+        F.first(F.when(F.col("_at") == F.col("_n"), F.struct(*df.columns)), ignorenulls=True).alias("_row"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(category, "_total")))).alias("totals"),
+        F.sum("_total").alias("grand_total")).select("_row.*", "totals", "grand_total")
 
 
 def _priced_orders(spark: SparkSession, base_dir: str) -> DataFrame:

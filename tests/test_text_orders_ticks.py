@@ -41,3 +41,14 @@ CASES = [
 def test_job_matches_sql(spark, data_root, folder, job, sql):
     base = os.path.join(data_root, folder)
     assert_same(job(spark, base), base, sql)
+
+
+def test_product_totals_carry_over_block_borders(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(O, "BLOCK", 7)
+    assert_same(O.category_totals_history(spark, sf_small), sf_small, OS.PRODUCT_TOTALS_AFTER_EACH_ORDER)
+
+
+def test_product_totals_of_no_orders(spark):
+    none = spark.createDataFrame([], "order_seq long, arrival_ts timestamp, product string, amount int")
+    out = O.running_category_totals(none, O.ORDER, O.time_bucket("arrival_ts", "1 hour"), "product", "amount")
+    assert out.columns == [*none.columns, "totals", "grand_total"] and out.collect() == []
