@@ -158,9 +158,17 @@ def test_tokens_match_the_library_and_decode_back(spark, odd):
     texts = ["".join(r.choice(" \n\tab'sé<|1.,") for _ in range(r.randint(0, 60))) for _ in range(500)]
     texts += ["a<|endoftext|> b", "x\n <|endoftext|>", "tail ", "日本語" * 90, "!'" * 99 + "s", "ing" * 300]
     texts += ["".join(r.choice(a) for _ in range(400)) for a in ("ther", "0123456789", "=-_", "éè日a") for _ in range(20)]
-    ids, offsets = TextEncoder(load_tokenizer(), leaf=16).encode(texts)
-    for i, text in enumerate(texts):
-        assert ids[offsets[i]:offsets[i + 1]].tolist() == library.encode(text, add_special_tokens=False).ids, text
+    # Made-up mixtures of scripts, digits, marks and kinds of white space.
+    bits = ["word", "B", "ß", "ɏ", "×", "²", "½", "23", "٣", "'ll", "'", ".", "!?", "<|endoftext|>", "<|", " ", "  ", "\n", "\n\n", "\r\n",
+            "\x00", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "中", "😀", "_", "ʰ", "\u0301", "$$$"]
+    texts += ["".join(r.choices(bits, k=r.randint(0, 14))) for _ in range(5000)]
+    for leaf in (16, 4096):
+        encoder = TextEncoder(load_tokenizer(), leaf=leaf)
+        for part in (texts[::2], texts[1::2]):
+            ids, offsets = encoder.encode(part)
+            for i, text in enumerate(part):
+                assert ids[offsets[i]:offsets[i + 1]].tolist() == library.encode(text, add_special_tokens=False).ids, text
+            encoder.forget(500)
     for row in encode_documents(odd, load_tokenizer()).collect():
         assert row.decoded_text == (row.text or "") and row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
 
