@@ -5,9 +5,11 @@ weighted sampling gives each text a signature, cut into bands; texts that agree
 on a band become candidates, and the similarity of their whole texts decides.
 
 Equal texts are merged first, so a text with many copies is compared once.
-Inside a band's bucket every text is compared with two leaders instead of with
-all others: first with the smallest, then, where that has not already put both
-in one group, with one drawn anew for each band.
+Inside a band's bucket every text is first compared with one leader, the text
+that meets most others over all bands: the original of a family, as a rule, since
+its copies are closer to it than to each other.  Where texts of a bucket are then
+still in different groups, more and more of them lead, until any two are in one
+group or have been compared.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ SIMILAR = 0.8
 FREQUENT = 0.01  # share of all texts from which a shingle counts as frequent
 MOST_WEIGHT = 1.25
 SUMMARY = 1 << 17  # shingles that a task's summary holds
+MORE_LEADERS = 8  # times as many leaders a bucket in each round
 
 
 def shingle_rarity(docs: DataFrame, text: str = "text", share: float = FREQUENT, most: float = MOST_WEIGHT) -> Rarity:
@@ -131,15 +134,13 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row", "text_key")).alias("first")
     nodes = (rows.groupBy("content").agg(first, F.first("bands").alias("bands"), F.count("*").alias("copies"))
              .select("content", "first.id", "first.text_key", "first.row", "first.last", "bands", "copies").withColumnRenamed("row", "node").checkpoint())
-    buckets = nodes.select("node", F.explode("bands").alias("band"))
-    drawn = F.min(F.struct(F.xxhash64("node", "band").alias("order"), "node"))
-    leaders = (buckets.groupBy("band").agg(F.min("node").alias("smallest"), drawn.alias("drawn"), F.count("*").alias("n"))
-               .where("n > 1").select("band", "smallest", F.col("drawn.node").alias("drawn")).checkpoint())
-    candidates = buckets.join(leaders, "band").select("node", "smallest", "drawn").distinct().checkpoint()
+    buckets = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band"))
+    shared = buckets.join(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").checkpoint()
+    met = shared.groupBy("node").agg(F.sum("n").alias("met")).checkpoint()
+    waiting = shared.select("band", "node").join(met, "node")
 
     # Texts of the candidates alone, found again by key and content.
-    wanted = candidates.select("node").distinct()
-    places = nodes.join(wanted, "node").select("node", F.struct("id", "text_key").alias("place"))
+    places = nodes.join(met, "node").select("node", F.struct("id", "text_key").alias("place"))
     texts = (docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_key")).alias("place"), F.col(text).alias("text"))
              .join(places, "place").dropDuplicates(["node"]).select("node", "text").checkpoint())
 
@@ -153,12 +154,27 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return (pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", likeness("text_a", "text_b").alias("likeness"))
                 .where(F.col("likeness") >= similar).select("a", "b").checkpoint())
 
-    labels = wanted.select("node", F.col("node").alias("label")).checkpoint()
-    labels = _components(linked(candidates.select(F.col("node").alias("a"), F.col("smallest").alias("b")).where("a != b").distinct()), labels)
-    apart = (candidates.select(F.col("node").alias("a"), F.col("drawn").alias("b")).where("a != b").distinct()
-             .join(labels.select(F.col("node").alias("a"), F.col("label").alias("la")), "a")
-             .join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b").where("la != lb").select("a", "b"))
-    labels = _components(linked(apart), labels)
+    labels = met.select("node", F.col("node").alias("label")).checkpoint()
+    compared, slices = None, 1
+    while True:
+        # Members that have not led their bucket yet, of buckets where these are in several groups.
+        members = waiting.join(labels, "node")
+        mixed = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
+        members = members.join(mixed, "band").checkpoint()
+        if members.isEmpty():
+            break
+        leaders = (members.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(slices)).alias("slice"))
+                   .agg(F.max(F.struct("met", "node", "label")).alias("of"))
+                   .select("band", F.col("of.node").alias("leader"), F.col("of.label").alias("led")).checkpoint())
+        pairs = (members.join(leaders, "band").where("label != led")
+                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = pairs.checkpoint()
+        labels = _components(linked(pairs), labels)
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        waiting = members.drop("label").join(leaders.select("band", F.col("leader").alias("node")), ["band", "node"], "left_anti")
+        slices *= MORE_LEADERS
 
     grouped = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     best = F.min(F.struct("last", "id", "node")).alias("best")

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from eventide.llm.exact_copies import group_exact_copies
 from eventide.llm.language import UNKNOWN, fit_languages, identify_language
 from eventide.llm.mixture import mix_to_weights
-from eventide.llm.near_copies import drop_near_copies, group_near_copies
+from eventide.llm.near_copies import drop_near_copies, group_near_copies, shingle_rarity
 from eventide.llm.personal_data import KINDS, find_personal_data
 from eventide.llm.quality_rules import fit_quality_rules, judge_quality, learn_rules
 from eventide.llm.quality_score import fit_quality_ranking, score_quality
 from eventide.llm.repeated_lines import remove_repeated_lines
 from eventide.llm.simple8b import BLOCK, pack, unpack
-from eventide.llm.text_arrays import text_slices
+from eventide.llm.text_arrays import Texts, text_slices
 from eventide.llm.text_stats import COUNTS, count_traits
 from eventide.llm.token_files import read_token_files, write_token_files
 from eventide.llm.token_ids import TextEncoder, encode_documents, load_tokenizer
+from eventide.llm.weighted_minhash import band_keys, distinct, shingles, similarity
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 WORDS = [a + b for a in ("ta", "ke", "mo", "ri", "su", "lo") for b in ("n", "ra", "vel", "dos", "mi", "que", "sh")]
@@ -135,6 +136,32 @@ def test_near_copies_share_a_group(spark, odd):
     assert kept.columns == odd.columns and kept.count() == 4
 
 
+def test_near_copies_of_one_original_and_in_a_chain(spark):
+    r = random.Random(5)
+    base = [f"w{i}" for i in range(600)]
+    copies = []
+    for n in range(80):  # each is like the original, but too far from the other copies
+        changed = {i * 50 + r.randrange(45) for i in range(11)}
+        copies.append(" ".join(f"c{n}" if i in changed else w for i, w in enumerate(base)))
+    chain = [" ".join(f"v{i}" for i in range(n * 20, n * 20 + 300)) for n in range(40)]  # each is like the next one only
+    texts = [*copies[:40], " ".join(base), *copies[40:], *chain]
+    docs = table(spark, texts)
+    rarity = shingle_rarity(docs)
+    (part,) = text_slices(pa.array(texts))
+    doc, hashes, times = distinct(*shingles(part))
+    keys = band_keys(len(texts), doc, hashes, times * rarity.of(hashes))
+    a, b = np.triu_indices(len(texts), 1)
+    a, b = (x[(keys[a] == keys[b]).any(axis=1)] for x in (a, b))
+    alike = similarity(Texts(pa.array(texts).take(pa.array(a))), Texts(pa.array(texts).take(pa.array(b))), rarity) >= 0.8
+    group = list(range(len(texts)))
+    for i, j in zip(a[alike], b[alike]):
+        low, high = sorted((group[i], group[j]))
+        group = [low if g == high else g for g in group]
+    got = {x.id: x.group_id for x in group_near_copies(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == group
+    assert set(group[:81]) == {0} and alike.sum() < len(a) / 2
+
+
 def test_mixture_keeps_to_its_budget(spark, odd):
     rows = [(i, prose(i, 20), "en" if i % 3 else "de", "big" if i < 500 else f"s{i % 3}") for i in range(600)]
     docs = spark.createDataFrame(rows, SCHEMA)
