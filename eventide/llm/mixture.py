@@ -5,7 +5,10 @@ to their weights.  A child cannot use more than its own tokens times the allowed
 number of epochs; what it leaves goes to its siblings first, and only what a
 whole family cannot use goes back to the family's siblings.  A leaf then takes
 all of its documents for the full epochs of its budget, and for the rest a
-prefix of them in a seeded order that differs from epoch to epoch.
+prefix of them in a seeded order that differs from epoch to epoch.  The prefix
+ends as near to the budget as it can, before or after the document that crosses
+it; documents of twice the rest or more would always miss it by more than leaving
+them out, so that order goes without them.
 """
 
 from __future__ import annotations
@@ -74,30 +77,35 @@ def mix_to_weights(docs: DataFrame, levels: list[str], weights: dict[str, dict[s
     leaf = [f"_leaf{i}" for i in range(len(levels))]
     own = [F.coalesce(F.col(c).cast("string"), F.lit("\0")).alias(n) for c, n in zip(levels, leaf)]
     content = F.xxhash64(key, text).alias("_content")
-    rows = docs.select(*own, content, F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).alias("tokens")).checkpoint()
+    tokens = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).alias("tokens")
+    rows = docs.select(*own, content, tokens).checkpoint()
 
     sizes = rows.groupBy(*leaf).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").withColumn("most", F.col("tokens") * max_epochs)
     shares = share_budget(sizes, leaf, {n: (weights or {}).get(c, {}) for c, n in zip(levels, leaf)}, total, smoothing)
     plan = (shares.withColumn("full", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
             .withColumn("rest", F.greatest(F.col("budget") - F.col("full") * F.col("tokens"), F.lit(0.0)))
             .select(*leaf, "full", "rest").checkpoint())
+    fits = F.col("tokens") < 2 * F.col("rest")
 
     # The place in the order at which the rest of the budget is used up: first the
     # step in which it falls, by token sums, then the exact row inside that step.
-    placed = (rows.join(plan, leaf).withColumn("at", _seeded(F.col("full"), seed))
+    placed = (rows.join(plan, leaf).where(fits).withColumn("at", _seeded(F.col("full"), seed))
               .withColumn("step", F.floor((F.col("at") / F.lit(2.0 ** 64) + 0.5) * STEPS)))
     sums = placed.groupBy(*leaf, "rest", "step").agg(F.sum("tokens").alias("tokens"))
     so_far = Window.partitionBy(*leaf).orderBy("step")
     steps = (sums.withColumn("before", F.sum("tokens").over(so_far) - F.col("tokens"))
              .where("before <= rest AND before + tokens > rest").select(*leaf, "step", "before"))
     inside = Window.partitionBy(*leaf).orderBy("at")
-    last = (placed.join(steps, [*leaf, "step"]).withColumn("used", F.col("before") + F.sum("tokens").over(inside))
-            .groupBy(*leaf).agg(F.max(F.when(F.col("used") <= F.col("rest"), F.col("at"))).alias("cut"),
+    last = (placed.join(steps, [*leaf, "step"]).groupBy(*leaf, "rest", "before", "at").agg(F.sum("tokens").alias("tokens"))
+            .withColumn("used", F.col("before") + F.sum("tokens").over(inside))
+            .groupBy(*leaf).agg(F.max(F.when(F.expr("used <= rest OR used - rest < rest - (used - tokens)"), F.col("at"))).alias("cut"),
                                 F.min("at").alias("start")))
-    plan = plan.join(last, leaf, "left").select(*leaf, "full", F.coalesce("cut", F.col("start") - 1).alias("cut")).checkpoint()
+    # Without a step that crosses the budget, all documents that fit are taken.
+    cut = F.coalesce("cut", F.col("start") - 1, F.lit((1 << 63) - 1))
+    plan = plan.join(last, leaf, "left").select(*leaf, "full", "rest", cut.alias("cut")).checkpoint()
 
-    chosen = (docs.select(F.struct("*").alias("_row"), *own, content).join(plan, leaf)
-              .withColumn("_times", F.col("full") + F.when(_seeded(F.col("full"), seed) <= F.col("cut"), 1).otherwise(0)))
+    chosen = (docs.select(F.struct("*").alias("_row"), *own, content, tokens).join(plan, leaf)
+              .withColumn("_times", F.col("full") + F.when(fits & (_seeded(F.col("full"), seed) <= F.col("cut")), 1).otherwise(0)))
     return (chosen.where("_times > 0").withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
             .select(*[F.col("_row")[c].alias(c) for c in docs.columns if c != epoch], F.col("_epoch").alias(epoch)))
 

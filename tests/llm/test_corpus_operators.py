@@ -177,6 +177,14 @@ def test_mixture_keeps_to_its_budget(spark, odd):
     assert mix_to_weights(odd, ["lang", "source"]).columns == [*odd.columns, "epoch"]
 
 
+def test_mixture_fills_a_leaf_with_one_very_long_document(spark):
+    docs = table(spark, [prose(0, 900), *(prose(i, 10) for i in range(1, 11))])
+    for seed in range(3):
+        for total, want in ((100, 100), (300, 100), (800, 900)):  # the long one is taken where that ends nearer
+            mixed = mix_to_weights(docs, ["lang"], total=total, seed=seed).collect()
+            assert abs(sum(len(r.text.split()) for r in mixed) - want) <= 100 * (want == 900)
+
+
 def test_tokens_match_the_library_and_decode_back(spark, odd):
     from tokenizers import Tokenizer
 
