@@ -11,6 +11,7 @@ stream of ids.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,16 +76,18 @@ def write_token_files(docs: DataFrame, path: str, spec: str, key: str = "doc_id"
      .write.option("compression", "none").parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """Decoded documents: ``key``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids``.
 
     ``ids`` holds the ids as little-endian unsigned 32-bit integers, the form
-    in which training loaders map them into memory.
+    in which training loaders map them into memory.  With ``checksums`` only
+    their CRC-32 is returned, as ``ids_crc32``: the ids never leave the worker
+    that decodes them.
     """
     ship_package(spark)
 
-    @F.arrow_udf("binary")
-    def raw_ids(words: pa.Array, offsets: pa.Array, counts: pa.Array) -> pa.Array:
+    @F.arrow_udf("long" if checksums else "binary")
+    def decoded(words: pa.Array, offsets: pa.Array, counts: pa.Array) -> pa.Array:
         n, out = counts.to_numpy(zero_copy_only=False), []
         for a in range(0, len(words), 256):
             b = min(a + 256, len(words))
@@ -98,8 +101,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             held = np.minimum(BLOCK, np.repeat(n[a:b], blocks) - nth * BLOCK)
             raw = unpack(flat, np.diff(np.append(at, len(flat))), held).astype("<u4").tobytes()
             ends = np.cumsum(n[a:b]) * 4
-            out += [raw[e - 4 * k:e] for e, k in zip(ends.tolist(), n[a:b].tolist())]
-        return pa.array(out, pa.binary())
+            own = (raw[e - 4 * k:e] for e, k in zip(ends.tolist(), n[a:b].tolist()))
+            out += map(zlib.crc32, own) if checksums else own
+        return pa.array(out, pa.int64() if checksums else pa.binary())
 
     rows = spark.read.parquet(path)
     # One row per shard: small enough for one ordered window and for every executor.
@@ -108,7 +112,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shards = shards.select("shard", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("base"))
     return rows.join(F.broadcast(shards), "shard").select(
         "key", (F.col("base") + F.col("offset")).alias("start"), "n_tokens",
-        raw_ids("words", "block_offsets", "n_tokens").alias("ids"))
+        decoded("words", "block_offsets", "n_tokens").alias("ids_crc32" if checksums else "ids"))
 
 
 def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,5 +123,4 @@ def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     path = f"{checkpoint_root(spark)}/token_files/{uuid.uuid4().hex}"
     write_token_files(read_table(spark, base_dir, "documents"), path, load_tokenizer())
-    return read_token_files(spark, path).select(
-        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, checksums=True).withColumnRenamed("key", "doc_id")
