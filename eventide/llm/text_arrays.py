@@ -39,16 +39,16 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 
 class Texts:
-    """One slice of texts: its bytes and where its words lie."""
+    """One slice of texts: its bytes and where its words lie, between the bytes flagged in ``apart``."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, apart: np.ndarray = SPACE):
         texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_string())])
         self.size = len(texts)
         self.offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + self.size + 1]
         body = texts.buffers()[2]
         self.data = np.frombuffer(body or b"", np.uint8)[self.offsets[0]:self.offsets[-1]]
         self.offsets = self.offsets - self.offsets[0]
-        inside = ~SPACE[self.data]
+        inside = ~apart[self.data]
         full = np.diff(self.offsets) > 0
         before, after = np.zeros_like(inside), np.zeros_like(inside)
         before[1:], after[:-1] = inside[:-1], inside[1:]
@@ -101,8 +101,8 @@ class Texts:
         return starts, ends, words
 
 
-def text_slices(texts: pa.Array, per_row: int = 64) -> Iterator[Texts]:
+def text_slices(texts: pa.Array, per_row: int = 64, apart: np.ndarray = SPACE) -> Iterator[Texts]:
     """A text column in slices of bounded size; ``per_row`` is what a row costs besides its text."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     for a, b in slices(lengths + per_row):
-        yield Texts(texts[a:b])
+        yield Texts(texts[a:b], apart)
