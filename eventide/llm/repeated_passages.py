@@ -7,10 +7,10 @@ packed string to the bucket of its minimiser, where its windows are sorted
 together with those of all other strings, and each learns the smallest document
 id that has it.
 
-Only minimisers that several documents share travel at all, and equal strings
-travel once.  A minimiser that very many different strings share, as at the
-borders of a passage that thousands of documents quote, is not sorted in one
-task: its windows are counted one by one, over all tasks.
+Only minimisers that several documents share travel at all.  One that very many
+strings share, as in a passage that thousands of documents quote, is not sorted
+in one task: equal strings are combined first, and the windows of those that are
+left are counted one by one, over all tasks.
 """
 
 from __future__ import annotations
@@ -31,15 +31,21 @@ WINDOW = 50
 PART = 8
 MOST_WINDOWS = 64  # windows that one packed string holds at most
 IN_BUCKET = 4_000  # packed strings that a bucket holds on average
-CROWDED = 1_000  # different strings from which a minimiser's windows are counted one by one
+CROWDED = 1_000  # strings from which a minimiser's windows are counted one by one
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _rolling(words: np.ndarray, n: int) -> np.ndarray:
-    total = np.zeros(len(words) - n + 1, np.uint64)
-    for i in range(n):
-        total = total * _FACTOR + words[i:len(words) - n + 1 + i]
-    return mix(total)
+    """Hash of each run of ``n`` words, put together from runs of 1, 2, 4 ... words."""
+    total, have, part, size, factor = np.zeros(len(words), np.uint64), 0, words, 1, int(_FACTOR)
+    while True:
+        if n & size:
+            length = len(part) - have
+            total, have = total[:length] * np.uint64(factor) + part[have:], have + size
+        if have == n:
+            return mix(total)
+        part = part[:-size] * np.uint64(factor) + part[size:]
+        size, factor = 2 * size, factor * factor % (1 << 64)
 
 
 def window_runs(texts: Texts, window: int, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,40 +95,44 @@ def _windows(packed: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.
     return texts.doc[first], texts.hashes(texts.starts[first], texts.ends[first + window - 1]), _rolling(words, window)[first]
 
 
-def _sorted_firsts(strings: DataFrame, window: int) -> DataFrame:
-    """For each string (``minimiser``, ``string``) the smallest id that has each of its windows, sorted in buckets."""
-    buckets = -(-strings.count() // IN_BUCKET) or 1
-
-    def firsts(rows: pa.Table) -> pa.Table:
+def _sorted_hits(pieces: DataFrame, buckets: int, window: int) -> DataFrame:
+    """First words of the windows that a smaller id has too, found by sorting each bucket's windows."""
+    def hits(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         owner, a, b = _windows(rows.column("packed").chunk(0), window)
-        ids = rows.column("first").to_numpy()[owner]
+        ids = rows.column("id").to_numpy()[owner]
+        begins = np.searchsorted(owner, np.arange(rows.num_rows))
         order = np.lexsort((ids, b, a))
-        a, b = a[order], b[order]
+        a, b, ids = a[order], b[order], ids[order]
         group = np.cumsum(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))) - 1
-        least = ids[order][np.searchsorted(group, np.arange(group[-1] + 1))]
-        found = np.empty(len(ids), np.int64)
-        found[order] = least[group]
-        offsets = np.searchsorted(owner, np.arange(rows.num_rows + 1)).astype(np.int32)
-        return pa.table({"minimiser": rows.column("minimiser"), "string": rows.column("string"),
-                         "firsts": pa.ListArray.from_arrays(offsets, found)})
+        later = ids[np.searchsorted(group, np.arange(group[-1] + 1))][group] < ids
+        place = np.sort(order[later])
+        owner = np.repeat(np.arange(rows.num_rows), np.diff(np.append(begins, len(order))))[place]
+        used, first = np.unique(owner, return_index=True)
+        at = rows.column("at").to_numpy()[owner] + place - begins[owner]
+        return pa.table({"id": rows.column("id").take(pa.array(used)), "text_key": rows.column("text_key").take(pa.array(used)),
+                         "windows": pa.ListArray.from_arrays(np.append(first, len(owner)).astype(np.int32), at.astype(np.int32))})
 
-    return (strings.withColumn("bucket", F.pmod(F.xxhash64("minimiser"), F.lit(buckets))).groupBy("bucket")
-            .applyInArrow(firsts, "minimiser long, string long, firsts array<long>"))
+    return (pieces.withColumn("bucket", F.pmod(F.xxhash64("minimiser"), F.lit(buckets))).groupBy("bucket")
+            .applyInArrow(hits, "id long, text_key long, windows array<int>"))
 
 
-def _counted_firsts(strings: DataFrame, window: int) -> DataFrame:
-    """The same, with every window as a row of its own."""
+def _counted_hits(pieces: DataFrame, window: int) -> DataFrame:
+    """The same, with every window of every different string as a row of its own."""
     @F.arrow_udf("array<struct<a: long, b: long>>")
     def windows(packed: pa.Array) -> pa.Array:
         owner, a, b = _windows(packed, window)
         both = pa.StructArray.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
         return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(packed) + 1)).astype(np.int32), both)
 
-    rows = strings.select("minimiser", "string", "first", F.posexplode(windows("packed")).alias("at", "words")).checkpoint()
+    pieces = pieces.withColumn("string", F.xxhash64("packed"))
+    strings = pieces.groupBy("minimiser", "string", "packed").agg(F.min("id").alias("first"))
+    rows = strings.select("minimiser", "string", "first", F.posexplode(windows("packed")).alias("nth", "words")).checkpoint()
     least = rows.groupBy("words").agg(F.min("first").alias("least"))
-    return (rows.join(least, "words").groupBy("minimiser", "string")
-            .agg(F.array_sort(F.collect_list(F.struct("at", "least"))).alias("x")).select("minimiser", "string", F.col("x.least").alias("firsts")))
+    firsts = (rows.join(least, "words").groupBy("minimiser", "string")
+              .agg(F.array_sort(F.collect_list(F.struct("nth", "least"))).alias("x")).select("minimiser", "string", F.col("x.least").alias("firsts")))
+    later = F.expr("filter(transform(firsts, (f, i) -> IF(f < id, at + i, -1)), w -> w >= 0)")
+    return pieces.drop("packed").join(firsts, ["minimiser", "string"]).select("id", "text_key", later.alias("windows")).where("size(windows) > 0")
 
 
 def repeated_windows(docs: DataFrame, key: str, text: str, window: int = WINDOW, crowded: int = CROWDED) -> DataFrame:
@@ -145,35 +155,32 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int = WINDOW,
                 done += texts.size
 
     shared = (rows.select("id", "text").mapInArrow(minimisers, "minimiser long, id long").groupBy("minimiser")
-              .agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
-    known = bit_table(shared, "minimiser")
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in text_slices(batch.column(2)):
-                first, count, least = window_runs(texts, window, part)
-                own = known.has(least)
-                first, count, least = first[own], count[own], least[own]
-                data, starts, ends = plain_words(texts)
-                doc = pa.array(done + texts.doc[first])
-                at = first - np.searchsorted(texts.doc, texts.doc[first])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(at.astype(np.int32)), pa.array(least.view(np.int64)),
-                     _cut(data, starts[first], ends[first + count + window - 2])], names=["id", "text_key", "at", "minimiser", "packed"])
-                done += texts.size
-
-    pieces = (rows.mapInArrow(packed, "id long, text_key long, at int, minimiser long, packed string")
-              .withColumn("string", F.xxhash64("packed")).checkpoint())
-    strings = pieces.groupBy("minimiser", "string", "packed").agg(F.min("id").alias("first")).checkpoint()
-    many = strings.groupBy("minimiser").agg(F.count("*").alias("n")).where(F.col("n") > crowded).select("minimiser").checkpoint()
-    firsts = _sorted_firsts(strings.join(many, "minimiser", "left_anti"), window)
-    if not many.isEmpty():
-        firsts = firsts.unionByName(_counted_firsts(strings.join(many, "minimiser", "left_semi"), window))
-
-    later = F.expr("filter(transform(firsts, (f, i) -> IF(f < id, at + i, -1)), w -> w >= 0)")
-    return (pieces.drop("packed").join(firsts, ["minimiser", "string"]).select("id", "text_key", later.alias("windows")).where("size(windows) > 0")
-            .groupBy("id", "text_key").agg(F.flatten(F.collect_list("windows")).alias("windows"))
+              .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low < high").select("minimiser", "n").checkpoint())
+    known, hot = bit_table(shared, "minimiser"), bit_table(shared.where(F.col("n") > crowded), "minimiser")
+
+    def pieces(many: bool) -> DataFrame:
+        """Packed strings of shared minimisers.  A table decides which are crowded, so all strings of one go the same way."""
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                done = 0
+                for texts in text_slices(batch.column(2)):
+                    first, count, least = window_runs(texts, window, part)
+                    own = known.has(least) & (hot.has(least) == many)
+                    first, count, least = first[own], count[own], least[own]
+                    data, starts, ends = plain_words(texts)
+                    doc = pa.array(done + texts.doc[first])
+                    at = first - np.searchsorted(texts.doc, texts.doc[first])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(at.astype(np.int32)), pa.array(least.view(np.int64)),
+                         _cut(data, starts[first], ends[first + count + window - 2])], names=["id", "text_key", "at", "minimiser", "packed"])
+                    done += texts.size
+
+        return rows.mapInArrow(packed, "id long, text_key long, at int, minimiser long, packed string")
+
+    found = _sorted_hits(pieces(False), -(-(shared.agg(F.sum("n")).first()[0] or 1) // IN_BUCKET), window)
+    if hot.bits.any():
+        found = found.unionByName(_counted_hits(pieces(True), window))
+    return (found.groupBy("id", "text_key").agg(F.flatten(F.collect_list("windows")).alias("windows"))
             .select(F.struct(F.when(F.col("id") < (1 << 63) - 1, F.col("id")).alias("id"), "text_key").alias("doc"), "windows"))
 
 
