@@ -8,8 +8,10 @@ Equal texts are merged first, so a text with many copies is compared once.
 Inside a band's bucket every text is first compared with one leader, the text
 that meets most others over all bands: the original of a family, as a rule, since
 its copies are closer to it than to each other.  Where texts of a bucket are then
-still in different groups, more and more of them lead, until any two are in one
-group or have been compared.
+still in different groups, they are dealt anew by their rarest shingles: two texts
+can only be similar enough if one of the few rarest of the one is among the few
+rarest of the other.  There more and more texts lead, until any two are in one
+group, have been compared or cannot be similar enough.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ FREQUENT = 0.01  # share of all texts from which a shingle counts as frequent
 MOST_WEIGHT = 1.25
 SUMMARY = 1 << 17  # shingles that a task's summary holds
 MORE_LEADERS = 8  # times as many leaders a bucket in each round
+COUNTERS = 1 << 18
 
 
 def shingle_rarity(docs: DataFrame, text: str = "text", share: float = FREQUENT, most: float = MOST_WEIGHT) -> Rarity:
@@ -99,6 +102,45 @@ def _components(links: DataFrame, labels: DataFrame) -> DataFrame:
         labels = (labels.join(moves, "label", "left").select("node", F.coalesce("to", "label").alias("label")).checkpoint())
 
 
+def rarest_shingles(texts: DataFrame, rarity: Rarity, similar: float) -> DataFrame:
+    """The rarest shingles of each text: ``node``, ``shingle``, ``weight`` of all its shingles and ``rest``.
+
+    All texts put their shingles in one order, by how many texts hold them (added
+    up in a fixed number of counters).  Similar texts have their first common
+    shingle within the first ``1 - similar`` of their weight, and cannot share more
+    than the ``rest`` of either's weight, from that shingle on.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                total += np.bincount(distinct(*shingles(part))[1] % COUNTERS, minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+    known = texts.select("text").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    holders = np.zeros(COUNTERS, np.int64)
+    holders[known.column("slot").to_numpy()] = known.column("n").to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in text_slices(batch.column(1)):
+                doc, hashes, times = distinct(*shingles(part))
+                order = np.lexsort((hashes, holders[hashes % COUNTERS], doc))
+                doc, hashes, own = doc[order], hashes[order], (times * rarity.of(hashes))[order]
+                weight = np.bincount(doc, own, part.size)
+                before = np.cumsum(own) - own
+                before -= before[np.searchsorted(doc, doc)]
+                near = np.flatnonzero(before <= (1 - similar + 1e-6) * weight[doc])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(done + doc[near])), pa.array(hashes[near].view(np.int64)), pa.array(weight[doc[near]]),
+                     pa.array((weight[doc] - before)[near])], names=["node", "shingle", "weight", "rest"])
+                done += part.size
+
+    return texts.select("node", "text").mapInArrow(rarest, "node long, shingle long, weight double, rest double")
+
+
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: float = SIMILAR) -> DataFrame:
     """One row per row of ``docs`` with its group of near copies.
 
@@ -137,7 +179,7 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     buckets = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band"))
     shared = buckets.join(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").checkpoint()
     met = shared.groupBy("node").agg(F.sum("n").alias("met")).checkpoint()
-    waiting = shared.select("band", "node").join(met, "node")
+    waiting = shared.select(F.struct("band").alias("bucket"), "node", F.lit(0.0).alias("weight"), F.lit(0.0).alias("rest")).join(met, "node")
 
     # Texts of the candidates alone, found again by key and content.
     places = nodes.join(met, "node").select("node", F.struct("id", "text_key").alias("place"))
@@ -155,26 +197,36 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 .where(F.col("likeness") >= similar).select("a", "b").checkpoint())
 
     labels = met.select("node", F.col("node").alias("label")).checkpoint()
-    compared, slices = None, 1
+    compared, slices, dealt = None, 1, False
+    part = similar / (1 + similar)  # of both weights, that similar texts share
     while True:
         # Members that have not led their bucket yet, of buckets where these are in several groups.
         members = waiting.join(labels, "node")
-        mixed = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
-        members = members.join(mixed, "band").checkpoint()
+        # A member needs a partner that weighs enough to share enough with it, but not too much.
+        mixed = (members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min(F.expr("weight - rest")).alias("before"))
+                 .where("low < high").select("bucket", "before"))
+        members = (members.join(mixed, "bucket").where(f"({part} * weight + before) / {1 - part} <= rest / {part} - weight + 1e-6 * weight")
+                   .drop("before").checkpoint())
         if members.isEmpty():
             break
-        leaders = (members.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(slices)).alias("slice"))
-                   .agg(F.max(F.struct("met", "node", "label")).alias("of"))
-                   .select("band", F.col("of.node").alias("leader"), F.col("of.label").alias("led")).checkpoint())
-        pairs = (members.join(leaders, "band").where("label != led")
-                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+        if dealt:
+            left = texts.join(members.select("node").distinct(), "node")
+            waiting = rarest_shingles(left, rarity, similar).select(F.struct("shingle").alias("bucket"), "node", "weight", "rest",
+                                                                    (F.col("rest") / F.col("weight")).alias("met"))
+            dealt = False
+            continue
+        leaders = (members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(slices)).alias("slice"))
+                   .agg(F.max(F.struct("met", "node", "label", "weight", "rest")).alias("of")).select("bucket", "of").checkpoint())
+        enough = f"least(rest, of.rest) >= {part} * (1 - 1e-6) * (weight + of.weight)"
+        pairs = (members.join(leaders, (members.bucket == leaders.bucket) & F.expr(f"label != of.label AND {enough}"))
+                 .select(F.least("node", "of.node").alias("a"), F.greatest("node", "of.node").alias("b")).distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
         labels = _components(linked(pairs), labels)
         compared = pairs if compared is None else compared.unionByName(pairs)
-        waiting = members.drop("label").join(leaders.select("band", F.col("leader").alias("node")), ["band", "node"], "left_anti")
-        slices *= MORE_LEADERS
+        waiting = members.drop("label").join(leaders.select("bucket", F.col("of.node").alias("node")), ["bucket", "node"], "left_anti")
+        dealt, slices = compared is pairs, slices * MORE_LEADERS
 
     grouped = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     best = F.min(F.struct("last", "id", "node")).alias("best")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from eventide.llm.token_ids import slices
+from eventide.llm.token_ids import free_memory, slices
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -106,3 +106,4 @@ def text_slices(texts: pa.Array, per_row: int = 64, apart: np.ndarray = SPACE) -
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     for a, b in slices(lengths + per_row):
         yield Texts(texts[a:b], apart)
+    free_memory()

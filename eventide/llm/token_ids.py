@@ -14,6 +14,7 @@ special tokens, as in the library.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -240,6 +241,14 @@ def kept(kind: type, spec: str):
     return _KEPT[key]
 
 
+def free_memory() -> None:
+    """Hand memory that Arrow and the C library keep for later back to the machine, which other tasks share."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(lengths: np.ndarray, most: int = SLICE) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``most`` characters, a longer row on its own."""
     if not len(lengths):
@@ -264,6 +273,7 @@ def encode_task(spec: str, batches: Iterator[pa.Array]) -> Iterator[tuple[np.nda
     for texts in batches:
         yield from encode_slices(encoder, texts)
     encoder.forget(FREQUENT_PIECES)
+    free_memory()
 
 
 def _lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

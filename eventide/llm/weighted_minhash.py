@@ -59,11 +59,12 @@ class Rarity:
 
 
 @cache
-def _draws(k: int) -> tuple[np.uint64, np.ndarray, np.ndarray, np.ndarray]:
-    random = np.random.default_rng(1000 + k)
+def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One small table of random numbers, and for each sample a factor that leads shingles to places in it."""
+    random = np.random.default_rng(1000)
     size = 1 << SLOTS
     r, c, b = random.gamma(2, 1, size), random.gamma(2, 1, size), random.uniform(0, 1, size)
-    return (np.uint64(int(random.integers(1 << 62)) * 2 + 1), r.astype(np.float32),
+    return (random.integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1), r.astype(np.float32),
             np.log(c).astype(np.float32), b.astype(np.float32))
 
 
@@ -79,10 +80,10 @@ def band_keys(size: int, doc: np.ndarray, hashes: np.ndarray, weights: np.ndarra
     first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
     log_weight = np.log(weights).astype(np.float32)
     low = hashes & np.uint64(0xFFFFFFFF)
+    factors, all_r, log_c, all_b = _draws()
     for k in range(BANDS * ROWS):
-        factor, r, log_c, b = _draws(k)
-        slot = ((hashes * factor) >> np.uint64(64 - SLOTS)).astype(np.int32)
-        r, b = r[slot], b[slot]
+        slot = ((hashes * factors[k]) >> np.uint64(64 - SLOTS)).astype(np.int32)
+        r, b = all_r[slot], all_b[slot]
         t = np.floor(log_weight / r + b)
         rank = (log_c[slot] - r * (t - b) - r).view(np.int32)
         # Floats in the order of their bits, so that one minimum finds the shingle as well.
