@@ -34,6 +34,7 @@ MOST_WEIGHT = 1.25
 SUMMARY = 1 << 17  # shingles that a task's summary holds
 MORE_LEADERS = 8  # times as many leaders a bucket in each round
 COUNTERS = 1 << 18
+FEW_NODES = 500_000  # numbers of texts that are small enough to send to every task
 
 
 def shingle_rarity(docs: DataFrame, text: str = "text", share: float = FREQUENT, most: float = MOST_WEIGHT) -> Rarity:
@@ -192,7 +193,10 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        sides = [texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+        few = needed.count() <= FEW_NODES
+        own = texts.join(F.broadcast(needed) if few else needed, "node", "left_semi")
+        sides = [own.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
         return (pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", likeness("text_a", "text_b").alias("likeness"))
                 .where(F.col("likeness") >= similar).select("a", "b").checkpoint())
 

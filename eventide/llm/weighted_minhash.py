@@ -78,17 +78,28 @@ def band_keys(size: int, doc: np.ndarray, hashes: np.ndarray, weights: np.ndarra
     if not len(doc):
         return keys
     first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-    log_weight = np.log(weights).astype(np.float32)
     low = hashes & np.uint64(0xFFFFFFFF)
-    factors, all_r, log_c, all_b = _draws()
-    for k in range(BANDS * ROWS):
-        slot = ((hashes * factors[k]) >> np.uint64(64 - SLOTS)).astype(np.int32)
-        r, b = all_r[slot], all_b[slot]
+    factors, *tables = _draws()
+
+    def draw(log_weight: np.ndarray | np.float32, slot: np.ndarray | slice) -> np.ndarray:
+        r, log_c, b = (table[slot] for table in tables)
         t = np.floor(log_weight / r + b)
-        rank = (log_c[slot] - r * (t - b) - r).view(np.int32)
+        rank = (log_c - r * (t - b) - r).view(np.int32)
         # Floats in the order of their bits, so that one minimum finds the shingle as well.
         rank = np.where(rank < 0, ~rank, rank | np.int32(-(1 << 31))).view(np.uint32).astype(np.uint64)
-        sample = np.minimum.reduceat((rank << np.uint64(32)) | (low ^ (t.astype(np.int64).view(np.uint64) & np.uint64(0xFFFF))), first)
+        return (rank << np.uint64(32)) | (t.astype(np.int64).view(np.uint64) & np.uint64(0xFFFF))
+
+    # Most shingles have the same weight: their draws are looked up.
+    log_weight = np.log(weights).astype(np.float32)
+    usual = np.median(log_weight[:1001])
+    looked_up = draw(usual, slice(None))
+    other = np.flatnonzero(log_weight != usual)
+    for k in range(BANDS * ROWS):
+        slot = ((hashes * factors[k]) >> np.uint64(64 - SLOTS)).view(np.int64)
+        draws = looked_up[slot]
+        draws[other] = draw(log_weight[other], slot[other])
+        draws ^= low
+        sample = np.minimum.reduceat(draws, first)
         band = k // ROWS
         keys[doc[first], band] = mix(keys[doc[first], band] + (sample & np.uint64(0xFFFFFFFF)) + np.uint64(band + 1))
     return keys
