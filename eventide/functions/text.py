@@ -45,12 +45,12 @@ def char_tokens(line: str | Column) -> Column:
 
 def java_trim(s: str | Column) -> Column:
     """Remove leading and trailing characters up to U+0020 (control characters and space)."""
-    return F.regexp_replace(_col(s), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(s), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def trim_ws(s: str | Column, chars: str = r" \t") -> Column:
     """Remove leading and trailing characters of the given regex class body."""
-    return F.regexp_replace(_col(s), f"^[{chars}]+|[{chars}]+$", "")
+    return F.regexp_replace(_col(s), rf"^[{chars}]+|[{chars}]+\z", "")
 
 
 def comma_tokens(value: str | Column) -> Column:
@@ -67,6 +67,9 @@ def comma_tokens(value: str | Column) -> Column:
 
 
 def json_string(value: str, field: str) -> Column:
-    """A top-level JSON field if it is a string; NULL for numbers, objects and bad JSON."""
-    found = F.try_variant_get(F.try_parse_json(F.col(value)), f"$.{field}", "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(F.try_parse_json(F.col(value)), f"$.{field}", "string"))
+    """A top-level JSON field if it is a string; NULL for numbers, objects and anything but one JSON object."""
+    # The parser stops after the first value; inside brackets text behind it is an error, and a second value a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    found = F.try_variant_get(parsed, f"$[0].{field}", "variant")
+    return F.when((F.schema_of_variant(found) == "STRING") & F.try_variant_get(parsed, "$[1]", "variant").isNull(),
+                  F.try_variant_get(parsed, f"$[0].{field}", "string"))

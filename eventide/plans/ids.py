@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import duration_ms, ordered_scan, time_bucket
+from eventide.operators.ordered import duration_ms, duration_us, ordered_scan, time_bucket
+from eventide.operators.sequence_rules import take_turns
 from eventide.operators.sessions import gap_slice, number_slices
 from eventide.sources.ids import CALLBACK_RULE, SCAN_RULE, ids_alerts, ids_quarantine
 from eventide.sources.tables import read_table
@@ -91,6 +92,43 @@ def scan_callback_alerts(alerts: DataFrame, within: str = "30 minutes",
                         F.col("cb.dip").alias("info1"), F.lit(ALERT_MSG).alias("msg"))
 
 
+def scan_callback_alerts_in_turn(alerts: DataFrame, within: str = "30 minutes", bucket: str = BUCKET) -> DataFrame:
+    """Scan-then-callback alerts found one after the other over all hosts.
+
+    The first callback whose host was scanned under ``within`` before it gives an
+    alert.  Everything up to that callback is then used up: the next alert is the
+    first later callback whose host was scanned since, and so on.  An alert names
+    the earliest of its host's scans that were not used up.
+
+    A callback can only be next if no earlier one has a scan as late as its own,
+    so of the others the one that is scanned first is also called first, and they
+    can take turns by their scans.
+    """
+    def place(kind: int, at: Column) -> Column:
+        """Order of records of one time: callbacks first, then by partition and offset."""
+        return F.lit(kind << 61) + F.shiftleft(at["kafka_partition"].cast("long"), 44) + at["kafka_offset"]
+
+    runs = scans_with_callback(alerts, within, bucket).filter("in_run")
+    runs = runs.withColumn("scan", F.struct((F.col("event_ms") * 1000).alias("us"), place(1, F.struct("kafka_partition", "kafka_offset")).alias("at")))
+    calls = runs.groupBy("host", "cb").agg(F.max("scan").alias("latest")).select(
+        "host", "cb", "latest", F.lit(0).alias("feed"), F.col("latest.us").alias("start_us"), F.col("latest.at").alias("start"),
+        (F.col("cb.event_ms") * 1000).alias("end_us"), place(0, F.col("cb")).alias("end"))
+    order, by_time = ["end_us", "end"], F.floor(F.col("end_us") / duration_us(bucket))
+    next_ones = (ordered_scan(calls, [], order, by_time).running("before", "max", F.col("latest"), inclusive=False).apply()
+                 .filter("before IS NULL OR latest > before").drop("before", "latest"))
+    taken = take_turns(next_ones, ["feed"], within, bucket)
+    taken = ordered_scan(taken, [], order, by_time).lag("used", F.struct(*order)).apply().select("host", "cb", "used")
+    first = (runs.join(taken, ["host", "cb"]).filter("used IS NULL OR scan.us > used.end_us OR (scan.us = used.end_us AND scan.at > used.end)")
+             .groupBy("host", "cb").agg(F.min(F.struct("scan", "event_ms", "sip")).alias("first")))
+    return first.select(F.col("first.event_ms").alias("start_time"), F.col("cb.event_ms").alias("end_time"), "first.sip",
+                        F.col("host").alias("dip"), F.col("cb.dip").alias("info1"), F.lit(ALERT_MSG).alias("msg"))
+
+
+def scan_callback_alert_unkeyed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scan-then-callback alerts as one pattern over all hosts, each alert using up everything before it."""
+    return scan_callback_alerts_in_turn(_scans_and_callbacks(spark, base_dir))
+
+
 def _scans_and_callbacks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ids_alerts(_records(spark, base_dir), F.col("ruleid").isin(SCAN_RULE, CALLBACK_RULE))
 

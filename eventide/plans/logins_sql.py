@@ -220,3 +220,30 @@ SELECT line_seq, line,
 FROM f
 WHERE n <> 3 OR NOT regexp_full_match(tm, '[0-9]+') OR TRY_CAST(tm AS BIGINT) IS NULL
 """
+
+LONGEST_FAILURE_RUNS = LOGIN_EVENTS + r"""
+, marked AS (
+  SELECT *, count(*) FILTER (WHERE type <> 'B') OVER w AS run, lead(type) OVER w AS following
+  FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY arrival_ts, line_seq)),
+runs AS (
+  SELECT user_id, count(*) AS size, min(arrival_ts) AS since, arg_min(line_seq, (arrival_ts, line_seq)) AS start_seq,
+         arg_max(line_seq, (arrival_ts, line_seq)) AS end_seq
+  FROM marked WHERE type = 'B' GROUP BY user_id, run),
+best AS (
+  SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY size DESC, since, start_seq) = 1)
+SELECT user_id, count(*) AS logins, count(*) FILTER (WHERE type = 'B') AS failures, coalesce(any_value(size), 0) AS longest,
+       any_value(start_seq) AS start_seq, any_value(end_seq) AS end_seq, any_value(following) FILTER (WHERE line_seq = end_seq) AS next_type
+FROM marked LEFT JOIN best USING (user_id) GROUP BY user_id
+"""
+
+# At most one C may stand between the failures and the successful login.
+BREAK_INS = LOGIN_EVENTS + r"""
+, marked AS (
+  SELECT *, count(*) FILTER (WHERE type <> 'B') OVER w AS run, lag(type) OVER w AS before, lag(line_seq) OVER w AS before_seq
+  FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY arrival_ts, line_seq))
+SELECT a.user_id, arg_min(b.line_seq, (b.arrival_ts, b.line_seq)) AS start_seq, count(*) AS failures,
+       CASE WHEN a.before = 'C' THEN a.before_seq END AS optional_seq, a.line_seq AS end_seq
+FROM marked a JOIN marked b ON b.user_id = a.user_id AND b.type = 'B' AND a.us - b.us < 60000000
+     AND b.run = a.run - 1 - CASE WHEN a.before = 'C' THEN 1 ELSE 0 END
+WHERE a.type = 'A' GROUP BY a.user_id, a.before, a.before_seq, a.line_seq HAVING count(*) > 1
+"""
