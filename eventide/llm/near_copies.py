@@ -34,6 +34,7 @@ MOST_WEIGHT = 1.25
 SUMMARY = 1 << 17  # shingles that a task's summary holds
 MORE_LEADERS = 8  # times as many leaders a bucket in each round
 COUNTERS = 1 << 18
+ROWS_IN_TASK = 100_000
 FEW_NODES = 500_000  # numbers of texts that are small enough to send to every task
 
 
@@ -87,20 +88,26 @@ def shingle_rarity(docs: DataFrame, text: str = "text", share: float = FREQUENT,
     return Rarity([tuple(r) for r in counted.where(F.col("n") >= share * n).collect()], n, share, most)
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint a narrow table and read it in no more tasks than its rows are worth, so that small rounds cost little."""
+    rows = rows.checkpoint()
+    return rows.coalesce(rows.count() // ROWS_IN_TASK + 1)
+
+
 def _components(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Smallest label (``node``, ``label``) that each node reaches over ``links`` (``a``, ``b``).
 
     ``labels`` holds every node of the links.  A round passes each group's label
     on to the groups it is linked with and then follows labels of labels.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    both = _settled(links.select(F.explode(F.expr("array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a))")).alias("x")).select("x.*"))
     while True:
         near = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("near")), "b").groupBy("a").agg(F.min("near").alias("near"))
         # The whole group of a node moves, not the node alone.
-        moves = (near.join(labels, near.a == labels.node).where("near < label").groupBy("label").agg(F.min("near").alias("to")).checkpoint())
+        moves = _settled(near.join(labels, near.a == labels.node).where("near < label").groupBy("label").agg(F.min("near").alias("to")))
         if moves.isEmpty():
             return labels
-        labels = (labels.join(moves, "label", "left").select("node", F.coalesce("to", "label").alias("label")).checkpoint())
+        labels = _settled(labels.join(moves, "label", "left").select("node", F.coalesce("to", "label").alias("label")))
 
 
 def rarest_shingles(texts: DataFrame, rarity: Rarity, similar: float) -> DataFrame:
@@ -178,8 +185,8 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     nodes = (rows.groupBy("content").agg(first, F.first("bands").alias("bands"), F.count("*").alias("copies"))
              .select("content", "first.id", "first.text_key", "first.row", "first.last", "bands", "copies").withColumnRenamed("row", "node").checkpoint())
     buckets = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band"))
-    shared = buckets.join(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").checkpoint()
-    met = shared.groupBy("node").agg(F.sum("n").alias("met")).checkpoint()
+    shared = _settled(buckets.join(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+    met = _settled(shared.groupBy("node").agg(F.sum("n").alias("met")))
     waiting = shared.select(F.struct("band").alias("bucket"), "node", F.lit(0.0).alias("weight"), F.lit(0.0).alias("rest")).join(met, "node")
 
     # Texts of the candidates alone, found again by key and content.
@@ -193,14 +200,15 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        needed = _settled(needed)
         few = needed.count() <= FEW_NODES
         own = texts.join(F.broadcast(needed) if few else needed, "node", "left_semi")
         sides = [own.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
         return (pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", likeness("text_a", "text_b").alias("likeness"))
-                .where(F.col("likeness") >= similar).select("a", "b").checkpoint())
+                .where(F.col("likeness") >= similar).select("a", "b"))
 
-    labels = met.select("node", F.col("node").alias("label")).checkpoint()
+    labels = met.select("node", F.col("node").alias("label"))
     compared, slices, dealt = None, 1, False
     part = similar / (1 + similar)  # of both weights, that similar texts share
     while True:
@@ -209,8 +217,8 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         # A member needs a partner that weighs enough to share enough with it, but not too much.
         mixed = (members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min(F.expr("weight - rest")).alias("before"))
                  .where("low < high").select("bucket", "before"))
-        members = (members.join(mixed, "bucket").where(f"({part} * weight + before) / {1 - part} <= rest / {part} - weight + 1e-6 * weight")
-                   .drop("before").checkpoint())
+        members = _settled(members.join(mixed, "bucket").where(f"({part} * weight + before) / {1 - part} <= rest / {part} - weight + 1e-6 * weight")
+                           .drop("before"))
         if members.isEmpty():
             break
         if dealt:
@@ -219,14 +227,14 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                                                     (F.col("rest") / F.col("weight")).alias("met"))
             dealt = False
             continue
-        leaders = (members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(slices)).alias("slice"))
-                   .agg(F.max(F.struct("met", "node", "label", "weight", "rest")).alias("of")).select("bucket", "of").checkpoint())
+        leaders = _settled(members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(slices)).alias("slice"))
+                           .agg(F.max(F.struct("met", "node", "label", "weight", "rest")).alias("of")).select("bucket", "of"))
         enough = f"least(rest, of.rest) >= {part} * (1 - 1e-6) * (weight + of.weight)"
         pairs = (members.join(leaders, (members.bucket == leaders.bucket) & F.expr(f"label != of.label AND {enough}"))
                  .select(F.least("node", "of.node").alias("a"), F.greatest("node", "of.node").alias("b")).distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+        pairs = _settled(pairs)
         labels = _components(linked(pairs), labels)
         compared = pairs if compared is None else compared.unionByName(pairs)
         waiting = members.drop("label").join(leaders.select("bucket", F.col("of.node").alias("node")), ["bucket", "node"], "left_anti")
