@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.components import first_connected
 from eventide.operators.ordered import duration_ms, duration_us, ordered_scan, time_bucket
 from eventide.operators.sequence_rules import take_turns
-from eventide.operators.sessions import gap_slice, number_slices
+from eventide.operators.sessions import gap_slice, number_slices, with_sessions
 from eventide.sources.ids import CALLBACK_RULE, SCAN_RULE, ids_alerts, ids_quarantine
 from eventide.sources.tables import read_table
 
@@ -256,3 +257,30 @@ def host_scan_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_scanner.groupBy("dip", "session_start").agg(
         (F.max("last") + F.expr(f"INTERVAL {gap}")).alias("session_end"), F.sum("n").alias("scans"),
         F.count("sip").alias("scanners"))
+
+
+def incidents(alerts: DataFrame, within: str = "30 minutes") -> DataFrame:
+    """Alerts grouped into incidents: ``dip, end_time, first_dip, first_end, alerts``.
+
+    Alerts of one scanner, one host or one botnet server belong together when
+    they end less than ``within`` apart, and so do all alerts that such links
+    connect.  An incident is named by its earliest alert.
+
+    Sorted by time, the alerts of one address fall into sessions, and being in
+    one session links the same alerts as all their pairs would.
+    """
+    alert = F.struct("end_time", "dip").alias("alert")
+    addresses = F.array(*[F.struct(F.lit(c).alias("role"), F.col(c).alias("address")) for c in ("sip", "dip", "info1")])
+    members = (alerts.select(alert, F.timestamp_millis("end_time").alias("ended"), F.explode(addresses).alias("_a"))
+               .select("alert", "ended", "_a.*"))
+    # Times are whole milliseconds: less than the limit is at most a millisecond under it.
+    sessions = with_sessions(members, ["role", "address"], "ended", f"{duration_ms(within) - 1} milliseconds")
+    named = first_connected(sessions.select("alert", "role", "address", "session_start").checkpoint(), "alert", ["role", "address", "session_start"])
+    sizes = named.groupBy("first").agg(F.count(F.lit(1)).alias("alerts"))
+    return named.join(sizes, "first").select("alert.dip", "alert.end_time", F.col("first.dip").alias("first_dip"),
+                                             F.col("first.end_time").alias("first_end"), "alerts")
+
+
+def alert_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scan-then-callback alerts grouped into incidents, so that one attack is handled once."""
+    return incidents(scan_callback_alert(spark, base_dir))

@@ -133,3 +133,16 @@ SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offs
        count(*) FILTER (place = 'no_payload') AS no_payload
 FROM m GROUP BY topic, kafka_partition
 """
+
+ALERTS_BY_INCIDENT = f"""
+WITH RECURSIVE found AS MATERIALIZED (SELECT * FROM ({SCAN_CALLBACK_ALERTS}) a),
+linked AS MATERIALIZED (
+    SELECT a.dip, a.end_time, b.dip AS other_dip, b.end_time AS other_end FROM found a JOIN found b
+    ON abs(a.end_time - b.end_time) < 1800000 AND (a.sip = b.sip OR a.dip = b.dip OR a.info1 = b.info1)),
+reached AS (
+    SELECT dip, end_time, dip AS first_dip, end_time AS first_end FROM found
+    UNION
+    SELECT l.other_dip, l.other_end, r.first_dip, r.first_end FROM reached r JOIN linked l ON l.dip = r.dip AND l.end_time = r.end_time),
+named AS (SELECT dip, end_time, min((first_end, first_dip)) AS first, count(*) AS alerts FROM reached GROUP BY ALL)
+SELECT dip, end_time, first[2] AS first_dip, first[1] AS first_end, alerts FROM named
+"""

@@ -87,11 +87,15 @@ def category_totals_history(spark: SparkSession, base_dir: str, bucket: str = "1
     return out.select("order_seq", "totals", "grand_total")
 
 
+def totals_row(per_product: DataFrame) -> DataFrame:
+    """One row of ``product, total`` rows: the map of product to total and the grand total."""
+    return per_product.agg(F.map_from_entries(F.collect_list(F.struct("product", "total"))).alias("totals"),
+                           F.sum("total").alias("grand_total"))
+
+
 def category_totals(orders: DataFrame) -> DataFrame:
     """One row: the map of product to total amount and the grand total."""
-    per = orders.groupBy("product").agg(F.sum(F.col("amount").cast("bigint")).alias("_s"))
-    return per.agg(F.map_from_entries(F.collect_list(F.struct("product", "_s"))).alias("totals"),
-                   F.sum("_s").alias("grand_total"))
+    return totals_row(orders.groupBy("product").agg(F.sum(F.col("amount").cast("bigint")).alias("total")))
 
 
 def category_totals_latest(spark: SparkSession, base_dir: str) -> DataFrame:

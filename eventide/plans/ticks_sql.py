@@ -77,3 +77,15 @@ walk(begin_seq, bts, rn, s, taken) AS (
 SELECT w.begin_seq, e.line_seq, e.name, e.price, e.type, w.s AS price_sum
 FROM walk w JOIN ev e ON e.rn = w.rn WHERE w.taken
 """
+
+DEVICE_SILENCES = """
+WITH readings AS (
+    SELECT line_seq, arrival_ts, value ->> '$.device' AS device FROM json_ticks
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.device') = 'VARCHAR'),
+followed AS (
+    SELECT *, arrival_ts + INTERVAL 4 HOURS AS due,
+           lead(arrival_ts) OVER (PARTITION BY device ORDER BY arrival_ts, line_seq) AS next_ts FROM readings),
+quiet AS (SELECT * FROM followed WHERE coalesce(next_ts >= due, true) AND due <= (SELECT max(arrival_ts) FROM json_ticks))
+SELECT device, 'silent' AS status, line_seq AS last_seq, due AS alert_ts FROM quiet
+UNION ALL SELECT device, 'back', line_seq, next_ts FROM quiet WHERE next_ts IS NOT NULL
+"""

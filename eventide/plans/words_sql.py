@@ -78,3 +78,10 @@ WHERE regexp_full_match(line, '{_PAIR}') AND NOT starts_with(line, '#')
 SECOND_COLUMN_COUNTS = f"""
 SELECT two, count(*) AS count FROM ({HASH_QUOTED_PAIRS}) GROUP BY two
 """
+
+LATEST_KEYED_MESSAGES = """
+SELECT topic, msg_key, value, kafka_partition, kafka_offset, kafka_ts FROM (
+    SELECT DISTINCT ON (topic, msg_key) * FROM topic_messages WHERE msg_key IS NOT NULL
+    ORDER BY topic, msg_key, kafka_ts DESC, kafka_partition DESC, kafka_offset DESC)
+WHERE value IS NOT NULL
+"""
