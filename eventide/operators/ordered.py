@@ -23,8 +23,8 @@ The summary table has one row per non-empty bucket and key, and the
 summary-level window holds at most the buckets of one key.
 
 Bucket width trades the two levels: narrow buckets bound the rows per task,
-wide ones shrink the summary table.  Pick a width under which the busiest key
-produces no more rows per bucket than one task handles comfortably.
+wide ones shrink the summary table.  :func:`fitting_width` counts a feed's rows
+and returns a width under which no bucket holds more than one task handles comfortably.
 """
 
 from __future__ import annotations
@@ -66,6 +66,23 @@ def time_bucket(col: str | Column, width: str, unit: str = "timestamp") -> Colum
     raise ValueError(f"unknown unit {unit!r}")
 
 
+def fitting_width(feed: DataFrame, time: str, widest: str, rows: int = 1_000_000) -> str:
+    """The width of time buckets that hold at most ``rows`` rows of ``feed`` each, at most ``widest``.
+
+    Counting reads the time column alone, once if ``widest`` fits; otherwise the
+    width shrinks by what the fullest bucket holds too much, and is counted
+    again.  Rows of the same millisecond always stay together.
+    """
+    width = duration_us(widest)
+    while width > 1000:
+        counts = feed.groupBy(F.floor(F.unix_micros(time) / width)).agg(F.count(F.lit(1)).alias("n"))
+        fullest = counts.agg(F.max("n")).first()[0] or 0
+        if fullest <= rows:
+            break
+        width = max(width * rows // fullest // 1000 * 1000, 1000)
+    return f"{width} microseconds"
+
+
 @dataclass
 class _Spec:
     name: str

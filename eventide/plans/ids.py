@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.components import first_connected
-from eventide.operators.ordered import duration_ms, duration_us, ordered_scan, time_bucket
+from eventide.operators.ordered import duration_ms, duration_us, fitting_width, ordered_scan, time_bucket
 from eventide.operators.sequence_rules import take_turns
 from eventide.operators.sessions import gap_slice, number_slices, with_sessions
 from eventide.sources.ids import CALLBACK_RULE, SCAN_RULE, ids_alerts, ids_quarantine
@@ -34,7 +34,7 @@ def ids_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     Columns ``topic, kafka_partition, kafka_offset, kafka_ts, ruleid, sip, dip,
     sport, dport, proto, sensor, event_ts``; bad records go to
     :func:`ids_quarantine_records`.  The continuous, checkpointed form that
-    writes both tables is :func:`eventide.streaming.ids.run_ids_ingest`.
+    writes both tables is :func:`eventide.streaming.ids.ids_ingest_stream`.
     """
     return ids_alerts(_records(spark, base_dir)).drop("event_ms")
 
@@ -234,8 +234,8 @@ def ids_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records that arrive after their 10-second event-time window has closed under
     a 5-second watermark lag (arrival order: broker time, partition, offset)."""
     a = ids_alerts(_records(spark, base_dir)).filter(F.col("event_ms").isNotNull())
-    stamped = late_rows(a, ["kafka_ts", "kafka_partition", "kafka_offset"], "event_ms",
-                        "10 seconds", "5 seconds")
+    stamped = late_rows(a, ["kafka_ts", "kafka_partition", "kafka_offset"], "event_ms", "10 seconds", "5 seconds",
+                        fitting_width(_records(spark, base_dir), "kafka_ts", "10 minutes"))
     return (stamped.filter("is_late")
             .select("topic", "kafka_partition", "kafka_offset", "event_ts", "kafka_ts",
                     F.timestamp_millis("window_start_ms").alias("window_start"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.numbers import digits_long
 from eventide.operators import patterns as P
+from eventide.operators.ordered import fitting_width
 from eventide.sources.feeds import login_events, login_ingest
 from eventide.sources.tables import read_table
 
@@ -47,10 +48,10 @@ def login_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantine
 
 
-def _failure_pairs(ev: DataFrame, keys: list[str]) -> DataFrame:
+def _failure_pairs(ev: DataFrame, keys: list[str], bucket: str) -> DataFrame:
     carry = ["line_seq", "user_id", "type", "time"]
     m = P.followed_by(ev, keys, ORDER, "arrival_ts", _type("B"), _type("B"), "1 second",
-                      carry, bucket=BUCKET)
+                      carry, bucket=bucket)
     return m.select(F.col("nxt.user_id").alias("user_id"), F.col("nxt.type").alias("type"),
                     F.col("nxt.time").alias("timestamp"), F.col("line_seq").alias("first_seq"),
                     F.col("nxt.line_seq").alias("second_seq"))
@@ -61,7 +62,7 @@ def login_failure_alert(spark: SparkSession, base_dir: str) -> DataFrame:
 
     One warning per first failure, reporting the second failure's type and time.
     """
-    return _failure_pairs(_events(spark, base_dir), USER)
+    return _failure_pairs(_events(spark, base_dir), USER, BUCKET)
 
 
 def login_failure_alert_unkeyed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def login_failure_alert_unkeyed(spark: SparkSession, base_dir: str) -> DataFrame
     The sequence spans all users, so it is scanned in time buckets rather than
     in one task.
     """
-    return _failure_pairs(_events(spark, base_dir), [])
+    width = fitting_width(read_table(spark, base_dir, "login_lines"), "arrival_ts", BUCKET)
+    return _failure_pairs(_events(spark, base_dir), [], width)
 
 
 def pattern_next(spark: SparkSession, base_dir: str) -> DataFrame:

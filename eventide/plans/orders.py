@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import ordered_scan, time_bucket
+from eventide.operators.ordered import fitting_width, ordered_scan, time_bucket
 from eventide.operators.sessions import with_sessions
 from eventide.sources.tables import read_table
 
@@ -83,7 +83,8 @@ def category_totals_history(spark: SparkSession, base_dir: str, bucket: str = "1
     compare exactly and resent orders count again.
     """
     o = _priced_orders(spark, base_dir).select("order_seq", "arrival_ts", "product", "amount")
-    out = running_category_totals(o, ORDER, time_bucket("arrival_ts", bucket), "product", "amount")
+    width = fitting_width(o, "arrival_ts", bucket)
+    out = running_category_totals(o, ORDER, time_bucket("arrival_ts", width), "product", "amount")
     return out.select("order_seq", "totals", "grand_total")
 
 

@@ -73,7 +73,7 @@ def windowed_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def windowed_char_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Character counts over 5-second windows sliding every second of arrival time.
 
-    The streaming form is :func:`eventide.streaming.text.run_windowed_char_count`.
+    The streaming form is :func:`eventide.streaming.text.windowed_char_count_stream`.
     """
     occ = token_rows(_lines(spark, base_dir), char_tokens_expr("line"), "token")
     return windowed_counts(occ, "token", "5 seconds", "1 second")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import duration_ms, ordered_scan, time_bucket
+from eventide.operators.ordered import duration_ms, fitting_width, ordered_scan, time_bucket
 from eventide.plans.ids import late_rows
 from eventide.sources.feeds import json_reading_events, tick_events
 from eventide.sources.tables import read_table
@@ -19,6 +19,11 @@ from eventide.sources.tables import read_table
 ARRIVAL = ["arrival_ts", "line_seq"]
 
 
+def _bucket(spark: SparkSession, base_dir: str, feed: str) -> str:
+    """Bucket width for a scan over all rows of ``feed`` in order of arrival."""
+    return fitting_width(read_table(spark, base_dir, feed), "arrival_ts", "10 minutes")
+
+
 def _ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return tick_events(read_table(spark, base_dir, "tick_lines"))
 
@@ -26,15 +31,15 @@ def _ticks(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_row_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every clock event with the watermark at its arrival (5 s lag, in ms) and whether
     its 10-second window had already closed."""
-    s = late_rows(_ticks(spark, base_dir), ARRIVAL, "event_ms", "10 seconds", "5 seconds")
+    s = late_rows(_ticks(spark, base_dir), ARRIVAL, "event_ms", "10 seconds", "5 seconds", _bucket(spark, base_dir, "tick_lines"))
     return s.select("line_seq", "key", "event_ms", F.timestamp_millis("window_start_ms").alias("window_start"),
                     F.col("watermark_ms").alias("watermark"), "is_late")
 
 
 def tick_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key, clock events in 10-second event-time windows, rows behind a 5-second
-    watermark dropped; the final content of :func:`eventide.streaming.ticks.run_tick_window_counts`."""
-    s = late_rows(_ticks(spark, base_dir), ARRIVAL, "event_ms", "10 seconds", "5 seconds")
+    watermark dropped; the final content of :func:`eventide.streaming.ticks.tick_window_counts_stream`."""
+    s = late_rows(_ticks(spark, base_dir), ARRIVAL, "event_ms", "10 seconds", "5 seconds", _bucket(spark, base_dir, "tick_lines"))
     return (s.filter(~F.col("is_late")).groupBy("key", "window_start_ms")
             .agg(F.count(F.lit(1)).alias("count"))
             .select("key", F.timestamp_millis("window_start_ms").alias("window_start"),
@@ -49,7 +54,7 @@ def tumbling_window_reorder(spark: SparkSession, base_dir: str) -> DataFrame:
     (key, window), a group bounded by the window.
     """
     t = _ticks(spark, base_dir)
-    stamped = (ordered_scan(t, [], ARRIVAL, time_bucket("arrival_ts", "10 minutes"))
+    stamped = (ordered_scan(t, [], ARRIVAL, time_bucket("arrival_ts", _bucket(spark, base_dir, "tick_lines")))
                .running("_prev_arrival", "max", F.unix_millis("arrival_ts"), inclusive=False).apply())
     w = 10_000
     kept = (stamped.withColumn("_ws", F.floor(F.col("event_ms") / w) * w)
@@ -65,7 +70,7 @@ def event_time_sliding_type_count(spark: SparkSession, base_dir: str) -> DataFra
     5 s; a row counts only in those of its windows that end after the watermark
     (5-second lag) at its arrival."""
     ev = json_reading_events(read_table(spark, base_dir, "json_ticks"))
-    stamped = (ordered_scan(ev, [], ARRIVAL, time_bucket("arrival_ts", "10 minutes"))
+    stamped = (ordered_scan(ev, [], ARRIVAL, time_bucket("arrival_ts", _bucket(spark, base_dir, "json_ticks")))
                .running("_prior_max", "max", F.col("event_ms"), inclusive=False).apply())
     first = F.floor(F.col("event_ms") / 5000) * 5000 - 5000
     rows = (stamped.withColumn("_wm", F.col("_prior_max") - 5000)
@@ -94,7 +99,7 @@ def running_price_condition(spark: SparkSession, base_dir: str, within: str = "6
 
     lim = duration_us(within)
     ev = priced_events(read_table(spark, base_dir, "priced_lines"))
-    nxt = (ordered_scan(ev, [], ARRIVAL, time_bucket("arrival_ts", "10 minutes"))
+    nxt = (ordered_scan(ev, [], ARRIVAL, time_bucket("arrival_ts", _bucket(spark, base_dir, "priced_lines")))
            .lead("nxt", F.struct("arrival_ts", "name", "price"), 1).apply())
     starts = nxt.filter((F.col("type") == "B") & F.col("nxt.name").startswith("A") & (F.col("nxt.price") < 4)
                         & (F.unix_micros("nxt.arrival_ts") - F.unix_micros("arrival_ts") < lim))

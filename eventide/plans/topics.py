@@ -20,7 +20,7 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_pattern_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of the topics matching ``lines-test-<digit>``, null and empty values
-    included.  The continuous form is :func:`eventide.streaming.topics.run_topic_pattern_scan`."""
+    included.  The continuous form is :func:`eventide.streaming.topics.topic_pattern_scan_stream`."""
     return subscribe_pattern(_messages(spark, base_dir), LINES_TOPICS).select(*RECORD_COLUMNS)
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.ordered import fitting_width
 from eventide.plans.ids import late_rows
 from eventide.session import job_dir
 from eventide.sources.feeds import tick_events
@@ -36,7 +37,8 @@ def tick_window_counts_stream(spark: SparkSession, base_dir: str, job: str | Non
 
     def one_batch(batch: DataFrame, batch_id: int) -> None:
         carried = read_batch(spark, f"{root}/watermark", STATE_SCHEMA, batch_id - 1).agg(F.max("max_event_ms")).first()[0]
-        stamped = late_rows(batch, ["arrival_ts", "line_seq"], "event_ms", "10 seconds", "5 seconds")
+        stamped = late_rows(batch, ["arrival_ts", "line_seq"], "event_ms", "10 seconds", "5 seconds",
+                            fitting_width(batch, "arrival_ts", "10 minutes"))
         if carried is not None:
             wm = F.greatest(F.col("watermark_ms"), F.lit(carried - 5000).cast("long"))
             stamped = stamped.withColumn("watermark_ms", wm).withColumn(

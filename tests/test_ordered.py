@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import ordered_scan
+from eventide.operators.ordered import fitting_width, ordered_scan, time_bucket
 
 
 def _rows(seed, n=400, keys=("k1", "k2", "hot")):
@@ -59,3 +59,21 @@ def test_ordered_scan_matches_brute_force(spark, keyed, seed):
                       r["lead1"], r["lead3"], r["lag2"])
            for r in scan.apply().collect()}
     assert got == _brute(rows, keyed)
+
+
+def test_buckets_stay_small_in_a_dense_hour(spark):
+    # Six quiet hours with a row a minute, and 5,000 rows within one minute of the third.
+    times = [m * 60_000 for m in range(360)] + [3 * 3_600_000 + i * 12 for i in range(5000)]
+    feed = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "seq int, ms long").withColumn("at", F.timestamp_millis("ms"))
+    assert fitting_width(feed, "at", "1 hour") == "3600000000 microseconds"
+    width = fitting_width(feed, "at", "1 hour", rows=200)
+    assert feed.groupBy(time_bucket("at", width)).count().agg(F.max("count")).first()[0] <= 200
+    found = [ordered_scan(feed, [], ["at", "seq"], time_bucket("at", w)).running("n", "count", F.lit(1)).lag("before", F.col("seq"), 3)
+             .apply().select("seq", "n", "before") for w in (width, "1 hour")]
+    assert found[0].exceptAll(found[1]).isEmpty() and found[0].count() == len(times)
+
+
+def test_rows_of_one_millisecond_and_empty_feeds_have_a_width(spark):
+    feed = spark.range(50).withColumn("at", F.timestamp_millis(F.lit(7)))
+    assert fitting_width(feed, "at", "1 hour", rows=10) == "1000 microseconds"
+    assert fitting_width(feed.limit(0), "at", "1 hour", rows=10) == "3600000000 microseconds"
