@@ -1,4 +1,4 @@
-"""File sinks: text lines and delimited files."""
+"""File sinks: text lines, delimited files and tables split by a column."""
 
 from __future__ import annotations
 
@@ -20,6 +20,12 @@ def write_word_counts(counts: DataFrame, path: str) -> None:
 def write_delimited(df: DataFrame, path: str, sep: str = " ", quote: str = "#",
                     files: int | None = None) -> None:
     """Write ``df`` as delimited text files, replacing ``path``; fields holding the
-    separator are quoted with ``quote``."""
+    separator are quoted with ``quote``, all others stand as they are."""
     out = df.repartition(files) if files else df
-    out.write.mode("overwrite").option("sep", sep).option("quote", quote).csv(path)
+    (out.write.mode("overwrite").option("sep", sep).option("quote", quote).option("escapeQuotes", False)
+     .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def write_split(df: DataFrame, column: str, path: str) -> None:
+    """Write one table per value of ``column``, all in one pass, to the folders ``<path>/<column>=<value>``."""
+    df.write.mode("overwrite").partitionBy(column).parquet(path)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+MESSAGES = "topic string, key string, value string"
+
 
 def publish(messages: DataFrame, bootstrap_servers: str, options: dict[str, str] | None = None) -> None:
     """Write messages (columns ``topic``, ``key``, ``value`` as strings) to the broker.
@@ -18,6 +22,20 @@ def publish(messages: DataFrame, bootstrap_servers: str, options: dict[str, str]
     writer.save()
 
 
+def send_from_outbox(messages: DataFrame, outbox: str, send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Store messages in the table ``outbox``, hand the stored rows to ``send`` and return them.
+
+    ``send`` is, for example, ``lambda m: publish(m, "broker:9092")``.  If it
+    fails, the error is raised and the same messages can be sent again from
+    the outbox without computing them anew.  Without ``send`` they only wait there.
+    """
+    messages.select("topic", "key", "value").write.parquet(outbox)
+    stored = messages.sparkSession.read.schema(MESSAGES).parquet(outbox)
+    if send is not None:
+        send(stored)
+    return stored
+
+
 def publish_stream(messages: DataFrame, bootstrap_servers: str, checkpoint: str,
                    options: dict[str, str] | None = None):
     """Continuous form of :func:`publish`; returns the started query."""

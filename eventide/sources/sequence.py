@@ -1,22 +1,25 @@
-"""A distributed sequence source: parallel instances that each count 1, 2, 3, ...
+"""Sequence numbers for a table: parallel instances that each count their rows 1, 2, 3, ...
 
-Every instance is one partition of ``spark.range``; derived columns are seeded
-hashes of the row id, so a re-run (or a retried task) produces the same rows.
+Rows are dealt to instances by a seeded hash of their id.  Derived columns are
+seeded hashes of instance and number, so a re-run or a retried task gives the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.ordered import ordered_scan
 
-def sequence_table(spark: SparkSession, instances: int, count: int, seed: int = 42,
-                   derived: dict[str, int] | None = None) -> DataFrame:
-    """``instances`` x ``count`` rows: ``instance``, ``value`` (1..count) and, for each
-    ``name -> n`` in ``derived``, ``name = pmod(xxhash64(id, seed), n)``."""
-    ids = spark.range(0, instances * count, numPartitions=max(1, instances))
-    out = ids.select(F.col("id"), (F.col("id") / count).cast("bigint").alias("instance"),
-                     (F.col("id") % count + 1).alias("value"))
-    for name, n in (derived or {}).items():
-        out = out.withColumn(name, F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(n)))
-    return out
+
+def number_rows(df: DataFrame, row_id: str, order: list[str], bucket: Column, instances: int, seed: int = 42,
+                derived: dict[str, int] | None = None) -> DataFrame:
+    """``df`` with ``instance`` (from 0), ``value`` (from 1 within the instance, along ``order``) and, for
+    each ``name -> n`` in ``derived``, a column ``name`` of numbers below ``n``.
+
+    The numbers come from a scan in buckets, so an instance is not bound to one task.
+    """
+    dealt = df.withColumn("instance", F.pmod(F.xxhash64(row_id, F.lit(seed)), F.lit(instances)))
+    numbered = ordered_scan(dealt, ["instance"], order, bucket).running("value", "count", F.lit(1)).apply()
+    return numbered.withColumns({name: F.pmod(F.xxhash64("instance", "value", F.lit(name), F.lit(seed)), F.lit(n))
+                                 for name, n in (derived or {}).items()})

@@ -1,4 +1,4 @@
-"""Continuous alert for users who get in after repeated failed logins."""
+"""Continuous login jobs: the typed table with its quarantine, and the alert for users who get in after repeated failed logins."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.session import job_dir, ship_package
-from eventide.sources.feeds import login_events
+from eventide.sources.feeds import login_events, login_ingest
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import run_to_end
+from eventide.streaming.runner import read_batches, run_to_end, write_batch
 
 WITHIN_US = 60_000_000
 ALERTS = "user_id string, start_seq long, failures long, optional_seq long, end_seq long"
@@ -66,3 +66,37 @@ def login_breakin_alert(spark: SparkSession, base_dir: str, job: str | None = No
              .outputMode("append").trigger(availableNow=True).start())
     run_to_end(query)
     return spark.read.schema(ALERTS).parquet(f"{root}/alerts")
+
+
+def ingest_login_lines(spark: SparkSession, base_dir: str, job: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write login lines to a typed table, and those that do not parse to a quarantine table with a reason.
+
+    Returns both tables.  Each micro-batch is read once and replaces its own
+    part of both after a failure; a ``job`` named again adds the lines that came since.
+    """
+    root = job_dir(spark, "login_lines_ingest", job)
+    lines = stream_table(spark, base_dir, "login_lines")
+    schemas = [part.schema for part in login_ingest(lines)]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, part in zip(("typed", "quarantine"), login_ingest(batch)):
+                write_batch(part, f"{root}/{name}", batch_id)
+        finally:
+            batch.unpersist()
+
+    run_to_end(lines.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint")
+               .trigger(availableNow=True).start())
+    typed, quarantine = (read_batches(spark, f"{root}/{name}", schema) for name, schema in zip(("typed", "quarantine"), schemas))
+    return typed, quarantine
+
+
+def login_table(spark: SparkSession, base_dir: str, job: str | None = None) -> DataFrame:
+    """The typed table of :func:`ingest_login_lines`."""
+    return ingest_login_lines(spark, base_dir, job)[0]
+
+
+def login_quarantine(spark: SparkSession, base_dir: str, job: str | None = None) -> DataFrame:
+    """The quarantine table of :func:`ingest_login_lines`."""
+    return ingest_login_lines(spark, base_dir, job)[1]

@@ -11,33 +11,52 @@ from pyspark.sql import functions as F
 from eventide.functions.text import char_tokens
 from eventide.session import job_dir, ship_package
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import read_batches, run_to_end, run_with_restarts, write_batch
+from eventide.streaming.runner import last_batch, read_batch, read_batches, run_to_end, run_with_restarts, write_batch
 
-SECOND_COUNT_SCHEMA = "second timestamp, token string, count bigint"
+COUNTS = "window_start timestamp, token string, count bigint"
 
 
 def windowed_char_count_stream(spark: SparkSession, base_dir: str, job: str | None = None) -> DataFrame:
     """The packaged streaming job: character counts over 5-second windows sliding every
     second of arrival time.
 
-    Each micro-batch counts characters per second and writes those few rows to
-    its own folder, so no line is too late to count and a restarted ``job``
-    continues its table.  A window is the sum of its five seconds.
+    The clock is the newest arrival of any line.  A micro-batch that takes it to
+    a window's end writes the counts of that window; those of open windows are
+    handed to the next micro-batch, also over a restart of ``job``.  A line that
+    is read after its windows have closed is written as a further count for
+    them, and the result adds it up, so no line is lost.
+
+    Returns the closed windows and, as the input has ended, those still open.
     """
     root = job_dir(spark, "windowed_char_count", job)
-    lines = stream_table(spark, base_dir, "text_lines")
-    tokens = lines.select(F.date_trunc("second", "arrival_ts").alias("second"), F.explode(char_tokens("line")).alias("token"))
+    lines = stream_table(spark, base_dir, "text_lines").select("arrival_ts", "line")
+    second = F.date_trunc("second", "arrival_ts")
+    starts = F.sequence(F.col("second") - F.expr("INTERVAL 4 SECONDS"), F.col("second"), F.expr("INTERVAL 1 SECOND"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("second", "token").agg(F.count(F.lit(1)).alias("count")), f"{root}/out", batch_id)
+    def totals(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "token").agg(F.sum("count").alias("count"))
+
+    def one_batch(batch: DataFrame, batch_id: int) -> None:
+        before = read_batch(spark, f"{root}/clock", "us bigint", batch_id - 1).agg(F.max("us")).first()[0]
+        newest = batch.agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
+        clock = max((t for t in (before, newest) if t is not None), default=0)
+        seconds = (batch.select(second.alias("second"), F.explode(char_tokens("line")).alias("token"))
+                   .groupBy("second", "token").agg(F.count(F.lit(1)).alias("count")))
+        windows = seconds.select(F.explode(starts).alias("window_start"), "token", "count")
+        counts = totals(windows.unionByName(read_batch(spark, f"{root}/open", COUNTS, batch_id - 1))).persist()
+        try:
+            closed = F.unix_micros("window_start") + 5_000_000 <= clock
+            write_batch(counts.filter(closed), f"{root}/out", batch_id)
+            write_batch(counts.filter(~closed), f"{root}/open", batch_id)
+            write_batch(spark.createDataFrame([(clock,)], "us bigint"), f"{root}/clock", batch_id)
+        finally:
+            counts.unpersist()
 
-    q = (tokens.writeStream.foreachBatch(sink)
+    q = (lines.writeStream.foreachBatch(one_batch)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
-    seconds = read_batches(spark, f"{root}/out", SECOND_COUNT_SCHEMA).groupBy("second", "token").agg(F.sum("count").alias("count"))
-    starts = F.sequence(F.col("second") - F.expr("INTERVAL 4 SECONDS"), F.col("second"), F.expr("INTERVAL 1 SECOND"))
-    return (seconds.select(F.explode(starts).alias("window_start"), "token", "count")
-            .groupBy("window_start", "token").agg(F.sum("count").alias("count"))
+    still_open = read_batch(spark, f"{root}/open", COUNTS, last_batch(spark, f"{root}/clock"))
+    return (totals(read_batches(spark, f"{root}/out", COUNTS).unionByName(still_open))
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).alias("window_end"), "token", "count"))
 
 

@@ -14,6 +14,8 @@ from eventide.sources.topics import parse_fruit_messages
 from eventide.functions.numbers import strict_int
 from eventide.functions.text import comma_tokens
 from eventide.streaming.ids import ids_ingest_audit, ids_ingest_stream, scan_callback_alert_stream
+from eventide.streaming.keyed import delimiter_segments_stream
+from eventide.streaming.logins import login_quarantine, login_table
 from eventide.streaming.text import windowed_char_count_stream
 from eventide.streaming.ticks import tick_window_counts_stream
 
@@ -60,8 +62,9 @@ def test_alerts_are_appended_once_over_a_restart(spark, sf_small, tmp_path):
 
 @pytest.mark.parametrize("stream, name, later_first", [
     (windowed_char_count_stream, "text_lines", True), (windowed_char_count_stream, "text_lines", False),
-    (tick_window_counts_stream, "tick_lines", False)])
-def test_windows_continue_after_a_restart(spark, sf_small, tmp_path, stream, name, later_first):
+    (tick_window_counts_stream, "tick_lines", False), (delimiter_segments_stream, "keyed_values", False),
+    (login_table, "login_lines", True), (login_quarantine, "login_lines", True)])
+def test_streams_continue_after_a_restart(spark, sf_small, tmp_path, stream, name, later_first):
     job = uuid.uuid4().hex
     for _ in feed(spark, sf_small, name, "arrival_ts", tmp_path, later_first):
         got = stream(spark, str(tmp_path), job)

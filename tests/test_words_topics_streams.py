@@ -7,6 +7,9 @@ import pytest
 
 from eventide.functions.json_values import first_values
 from eventide.plans import delivery as D
+from eventide.plans import keyed_sql as VS
+from eventide.plans import logins_sql as LS
+from eventide.plans import outputs as O
 from eventide.plans import text_sql as TS
 from eventide.plans import ticks as K
 from eventide.plans import ticks_sql as KS
@@ -14,6 +17,8 @@ from eventide.plans import topics as T
 from eventide.plans import words as W
 from eventide.plans import words_sql as S
 from eventide.streaming import ids as IS
+from eventide.streaming import keyed as KV
+from eventide.streaming import logins as LT
 from eventide.streaming import text as XS
 from eventide.streaming import ticks as KT
 from eventide.streaming import topics as TT
@@ -36,6 +41,12 @@ CASES = [
     (KT.tick_window_counts_stream, KS.TICK_WINDOW_COUNTS),
     (XS.windowed_char_count_stream, TS.SLIDING_CHAR_COUNTS),
     (XS.checkpointed_line_fanout, TS.SOCKET_A_LINES_TO_TWO_SINKS),
+    (LT.login_table, LS.LOGIN_TYPED),
+    (LT.login_quarantine, LS.LOGIN_QUARANTINE),
+    (KV.delimiter_segments_stream, VS.VALUE_ONE_SEGMENTS),
+    (O.login_timeout_outputs, LS.LOGIN_THEN_TWO_A_WITH_TIMEOUTS),
+    (O.word_count_lines, TS.FILE_WORD_COUNTS),
+    (O.word_file_rewrite, S.HASH_QUOTED_PAIRS),
     (IS.ids_ingest_stream, ids_sql.IDS_TYPED),
     (IS.scan_callback_alert_stream, ids_sql.SCAN_CALLBACK_ALERTS),
     (IS.ids_ingest_audit, ids_sql.INGESTED_MESSAGES_PER_PARTITION),
@@ -75,13 +86,14 @@ def test_json_positional_values_runs(spark, sf_small):
     assert rows and all(1 <= len(r["vals"]) <= 6 for r in rows)
 
 
-def test_sequence_source_counts_per_instance(spark, sf_small):
-    df = D.sequence_source(spark, sf_small, instances=3)
-    per = {r["instance"]: (r["n"], r["lo"], r["hi"]) for r in
-           df.groupBy("instance").agg({"value": "count", "*": "count"}).selectExpr(
-               "instance", "`count(value)` as n", "1 as lo", "`count(value)` as hi").collect()}
-    assert sorted(per) == [0, 1, 2]
-    assert len({v[0] for v in per.values()}) == 1
+def test_instances_number_every_order(spark, sf_small):
+    found = D.sequence_source(spark, sf_small, instances=3).collect()
+    assert len(found) == spark.read.parquet(f"{sf_small}/order_feed.parquet").count()
+    for i in range(3):
+        values = sorted(r.value for r in found if r.instance == i)
+        assert values == list(range(1, len(values) + 1)) and values
+    assert {r.shelf for r in found} == {r.packer for r in found} == set(range(5))
+    assert any(r.shelf != r.packer for r in found)
 
 
 def test_chunks_of_eleven_with_tail(spark, tmp_path):
