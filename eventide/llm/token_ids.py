@@ -18,6 +18,7 @@ import ctypes
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from eventide.sources.tables import read_table
 LEAF = 4096            # bytes of unsplit text that are encoded in one go
 KEPT_PIECES = 500_000  # distinct pieces a worker remembers before it forgets most of them
 FREQUENT_PIECES = 20_000  # those that it keeps for its next task
-SLICE = 1 << 19        # characters handled at a time inside an Arrow batch
+SLICE = 1 << 21        # characters handled at a time inside an Arrow batch; a piece is looked up once in each
 
 
 def load_tokenizer(path: str | None = None) -> str:
@@ -110,7 +111,7 @@ class TextEncoder:
         taken = np.zeros(len(pieces), np.int64)
         taken[~spaced] = self._rows_of(_strings(pieces.take(pa.array(first[:-1]))))
         coded = pieces.filter(pa.array(spaced)).dictionary_encode()
-        taken[spaced] = self._rows_of([" " + p for p in _strings(coded.dictionary)])[coded.indices.to_numpy()]
+        taken[spaced] = self._rows_of(_strings(pc.binary_join_element_wise(" ", coded.dictionary, "")))[coded.indices.to_numpy()]
         odd = np.flatnonzero(wide.to_numpy(zero_copy_only=False))
         if len(odd):
             own = np.split(taken, first[1:-1])
@@ -123,7 +124,7 @@ class TextEncoder:
     def _rows_of(self, pieces: list[str]) -> np.ndarray:
         """The row of each piece; new pieces are encoded first."""
         known = self.rows.get
-        rows = np.array([known(piece, -1) for piece in pieces], np.int64)
+        rows = np.fromiter(map(known, pieces, repeat(-1)), np.int64, len(pieces))
         new = np.flatnonzero(rows < 0).tolist()
         if new:
             self._learn(dict.fromkeys([pieces[i] for i in new]))
