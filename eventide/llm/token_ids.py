@@ -18,7 +18,7 @@ import ctypes
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from eventide.sources.tables import read_table
 LEAF = 4096            # bytes of unsplit text that are encoded in one go
 KEPT_PIECES = 500_000  # distinct pieces a worker remembers before it forgets most of them
 FREQUENT_PIECES = 20_000  # those that it keeps for its next task
-SLICE = 1 << 21        # characters handled at a time inside an Arrow batch; a piece is looked up once in each
+SLICE = 1 << 22        # characters handled at a time inside an Arrow batch; a piece is looked up once in each
 
 
 def load_tokenizer(path: str | None = None) -> str:
@@ -134,12 +134,12 @@ class TextEncoder:
     def _learn(self, pieces: dict[str, None]) -> None:
         together = "\n".join(pieces)
         special = [name for name in self.special if name in together]
-        words, mixed, joined = {}, [], {}
+        words, mixed, joined, leaf = {}, [], {}, self.leaf
         for piece in pieces:
-            if len(piece) > self.leaf or special and any(name in piece for name in special):
-                mixed.append(piece)
-            elif piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+            if not special and piece[1:].isalpha() and len(piece) <= leaf and (piece[0] == " " or piece[0].isalpha()):
                 words[piece] = None  # a run of letters is one word to the tokenizer
+            elif len(piece) > leaf or special and any(name in piece for name in special):
+                mixed.append(piece)
             else:
                 own = PLAIN_WORD.findall(piece)
                 if "".join(own) != piece:
@@ -148,13 +148,14 @@ class TextEncoder:
                     words[piece] = None
                 else:
                     joined[piece] = own
-        words.update(dict.fromkeys([w for own in joined.values() for w in own if w not in self.rows]))
+        parts = list(chain.from_iterable(joined.values()))
+        words.update(dict.fromkeys(set(parts).difference(self.rows)))
         self._encode_words(list(words))
         self._encode_mixed(mixed)
         if joined:
-            taken = np.array([self.rows[w] for own in joined.values() for w in own], np.int64)
+            taken = np.fromiter(map(self.rows.__getitem__, parts), np.int64, len(parts))
             ids, ends = _gather(self.flat, self.starts[taken], self.lengths[taken])
-            self._add(joined, ids, np.diff(ends[np.cumsum([len(own) for own in joined.values()]) - 1], prepend=0))
+            self._add(joined, ids, np.diff(ends[np.cumsum(list(map(len, joined.values()))) - 1], prepend=0))
 
     def _add(self, pieces: Iterable[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         self.rows.update(zip(pieces, range(len(self.starts), len(self.starts) + len(lengths))))
