@@ -66,24 +66,39 @@ def deliver_batches(stream: DataFrame, service: Service, checkpoint: str, slices
 
 
 class FolderService:
-    """A stand-in external service that records each received chunk as one JSON-lines
-    file in a folder every executor can reach (a shared mount).
+    """A stand-in external service that records the chunks it receives as JSON-lines
+    files in a folder every executor can reach (a shared mount).
+
+    Every chunk gets a file of its own unless ``rows_per_file`` is larger: then the
+    chunks of one caller are appended to the same file until that holds so many
+    rows, and many small calls leave few files.  A call returns once its rows are
+    in the file.  ``fail_after`` refuses calls when the folder holds so many files.
 
     Useful to audit deliveries: read the folder back with ``spark.read.json``.
     """
 
-    def __init__(self, folder: str, fail_after: int | None = None):
+    def __init__(self, folder: str, fail_after: int | None = None, rows_per_file: int = 1):
         self.folder = folder
         self.fail_after = fail_after
+        self.rows_per_file = rows_per_file
+        self._open, self._rows = None, 0
 
     def __call__(self, chunk: list[dict]) -> None:
         path = local_path(self.folder)
-        os.makedirs(path, exist_ok=True)
-        if self.fail_after is not None and len(os.listdir(path)) >= self.fail_after:
+        if self.fail_after is not None and os.path.isdir(path) and len(os.listdir(path)) >= self.fail_after:
             raise RuntimeError("service unavailable")
-        name = os.path.join(path, f"chunk-{len(chunk):05d}-{uuid.uuid4().hex}.json")
-        tmp = name + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for row in chunk:
-                fh.write(json.dumps(row, default=str, ensure_ascii=False) + "\n")
-        os.replace(tmp, name)
+        text = "".join(json.dumps(row, default=str, ensure_ascii=False) + "\n" for row in chunk)
+        if self._open is None:
+            os.makedirs(path, exist_ok=True)
+            name = os.path.join(path, f"chunk-{len(chunk):05d}-{uuid.uuid4().hex}.json")
+            self._open, self._rows = open(name + ".tmp", "w", encoding="utf-8"), 0
+            self._open.write(text)
+            self._open.flush()
+            os.replace(name + ".tmp", name)
+        else:
+            self._open.write(text)
+            self._open.flush()
+        self._rows += len(chunk)
+        if self._rows >= self.rows_per_file:
+            self._open.close()
+            self._open = None

@@ -136,3 +136,19 @@ def test_fanout_writes_tables_and_index(spark, tmp_path):
     body = bulk_lines([{"doc": '{"name":"y","count":"1"}'}], "names")
     assert body.splitlines()[1] == '{"name":"y","count":"1"}'
     assert routed.filter(F.col("sink") == "index").count() == 2
+
+
+def test_many_small_calls_leave_few_files(spark, tmp_path):
+    from eventide.sinks.delivery import FolderService, deliver_in_chunks
+
+    df = spark.range(0, 1000, numPartitions=2).selectExpr("id AS line_id")
+    folder = str(tmp_path / "received")
+    deliver_in_chunks(df, FolderService(folder, rows_per_file=200), 1)
+    assert len(os.listdir(folder)) == 6  # 500 rows from each of two callers
+    assert sorted(r["line_id"] for r in spark.read.schema("line_id bigint").json(folder).collect()) == list(range(1000))
+
+
+def test_delivered_orders_lie_in_few_files(spark, sf_small):
+    received = D.at_least_once_delivery(spark, sf_small)
+    assert received.count() == spark.read.parquet(f"{sf_small}/order_feed.parquet").count()
+    assert len(received.inputFiles()) <= 3
