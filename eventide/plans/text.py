@@ -6,17 +6,18 @@ a text file.  Arrival time is the time axis for every windowed job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import char_tokens as char_tokens_expr
 from eventide.functions.text import word_runs, word_tokens as word_tokens_expr
-from eventide.operators.ordered import ordered_scan, time_bucket
+from eventide.operators.ordered import duration_us, ordered_scan, time_bucket
 from eventide.operators.routing import project_positions
 from eventide.operators.sessions import with_sessions
 from eventide.sources.tables import read_table
 
 BUCKET = "1 hour"
+CHARS_PER_TASK = 8_000_000
 
 
 def _lines(spark: SparkSession, base_dir: str, source: str | None = None) -> DataFrame:
@@ -56,18 +57,24 @@ def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("line_id", "pos", "word", "count")
 
 
-def windowed_counts(tokens: DataFrame, token: str, size: str, slide: str) -> DataFrame:
-    """Token counts per sliding arrival-time window: ``window_start, window_end, token, count``."""
-    return (tokens.groupBy(F.window("arrival_ts", size, slide).alias("w"), token)
-            .agg(F.count(F.lit(1)).alias("count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    token, "count"))
+def windowed_counts(lines: DataFrame, tokens: Column, name: str, size: str, slide: str) -> DataFrame:
+    """Token counts per sliding arrival-time window: ``window_start, window_end``, the token and ``count``.
+
+    Lines are dealt to tasks by window before they are cut into tokens, in as
+    many tasks as their text needs: a task's counts stay small however long the
+    feed is, and no token is shuffled.
+    """
+    windows = lines.select(F.window("arrival_ts", size, slide).alias("w"), "line")
+    copies = -(-duration_us(size) // duration_us(slide))
+    text = lines.agg(F.sum(F.char_length("line"))).first()[0] or 0
+    return (windows.repartition(text * copies // CHARS_PER_TASK + 1, "w").select("w", F.explode(tokens).alias(name))
+            .groupBy("w", name).agg(F.count(F.lit(1)).alias("count"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name, "count"))
 
 
 def windowed_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts over 5-second windows sliding every second of arrival time."""
-    occ = token_rows(_lines(spark, base_dir), word_runs("line"), "word")
-    return windowed_counts(occ, "word", "5 seconds", "1 second")
+    return windowed_counts(_lines(spark, base_dir), word_runs("line"), "word", "5 seconds", "1 second")
 
 
 def windowed_char_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,8 +82,7 @@ def windowed_char_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The streaming form is :func:`eventide.streaming.text.windowed_char_count_stream`.
     """
-    occ = token_rows(_lines(spark, base_dir), char_tokens_expr("line"), "token")
-    return windowed_counts(occ, "token", "5 seconds", "1 second")
+    return windowed_counts(_lines(spark, base_dir), char_tokens_expr("line"), "token", "5 seconds", "1 second")
 
 
 def text_file_word_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -52,3 +52,13 @@ def test_product_totals_of_no_orders(spark):
     none = spark.createDataFrame([], "order_seq long, arrival_ts timestamp, product string, amount int")
     out = O.running_category_totals(none, O.ORDER, O.time_bucket("arrival_ts", "1 hour"), "product", "amount")
     assert out.columns == [*none.columns, "totals", "grand_total"] and out.collect() == []
+
+
+def test_windowed_counts_use_more_tasks_for_more_text(spark, sf_small, monkeypatch):
+    from eventide.plans import text
+
+    whole = text.windowed_word_count(spark, sf_small)
+    monkeypatch.setattr(text, "CHARS_PER_TASK", 3_000, raising=False)
+    parts = text.windowed_word_count(spark, sf_small)
+    assert parts.rdd.getNumPartitions() > 4  # the session shuffles into 4 partitions
+    assert sorted(parts.collect()) == sorted(whole.collect())
