@@ -39,7 +39,7 @@ def _words(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[pa.Ar
     """Slices of (hash of the language, language, text): languages, texts and the id of every word."""
     for batch in batches:
         done, lang = 0, batch.column(0).to_numpy().view(np.uint64)
-        for texts in text_slices(pc.ascii_lower(batch.column(2)), apart=BREAKS):
+        for texts in text_slices(pc.ascii_lower(batch.column(2)), apart=BREAKS, most=1 << 22):
             own = mix(lang[done:done + texts.size] + np.uint64(seed))
             yield batch.column(1).slice(done, texts.size), texts, mix(texts.hashes(texts.starts, texts.ends) + own[texts.doc])
             done += texts.size

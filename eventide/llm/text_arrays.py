@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 from eventide.llm.token_ids import free_memory, slices
 
+SLICE = 1 << 19  # a slice takes about 60 times its size while its words are hashed
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BASE = 0x9E3779B97F4A7C15 | 5  # an odd multiplier, so it has an inverse modulo 2**64
@@ -101,9 +102,9 @@ class Texts:
         return starts, ends, words
 
 
-def text_slices(texts: pa.Array, per_row: int = 64, apart: np.ndarray = SPACE) -> Iterator[Texts]:
-    """A text column in slices of bounded size; ``per_row`` is what a row costs besides its text."""
+def text_slices(texts: pa.Array, per_row: int = 64, apart: np.ndarray = SPACE, most: int = SLICE) -> Iterator[Texts]:
+    """A text column in slices of about ``most`` bytes; ``per_row`` is what a row costs besides its text."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    for a, b in slices(lengths + per_row):
+    for a, b in slices(lengths + per_row, most):
         yield Texts(texts[a:b], apart)
     free_memory()
