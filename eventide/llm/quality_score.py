@@ -1,26 +1,30 @@
 """Quality scores learned from preferences: a Bradley-Terry model over text traits.
 
-Each training pair holds a good and a bad document; logistic loss on the
-difference of their features makes the good one score higher.  A quantile of
-the training scores then becomes the threshold between the classes.
+Documents meet in groups, and each training pair holds a good and a bad document
+of one group; logistic loss on the difference of their features makes the good
+one score higher.  Every labelled document takes part, and each step of the fit
+is summed up where the groups lie.  A quantile of the training scores then
+becomes the threshold between the classes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.text_stats import SHARES, held_out, labelled_sample, text_counts
+from eventide.llm.text_stats import SHARES, held_out, text_counts
 from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
-SAMPLE_ROWS = 20_000
-PAIRS = 60_000
+GROUP = 512  # documents that meet
 THRESHOLD = 0.3
-BINS = 8
+# Where traits are cut; the tails matter most for junk, so they get borders of their own.
+QUANTILES = [0.005, 0.02, 0.05, *(i / 8 for i in range(1, 8)), 0.95, 0.98, 0.995]
 
 
 class Ranking(NamedTuple):
@@ -32,63 +36,87 @@ class Ranking(NamedTuple):
     scale: float
 
 
-def _features(traits: np.ndarray, borders: list[list[float]]) -> np.ndarray:
-    return np.hstack([traits[:, [t]] >= np.array(b)[None, :] for t, b in enumerate(borders)]).astype(float)
-
-
-def learn_ranking(traits: np.ndarray, good: np.ndarray, pairs: int = PAIRS, decay: float = 1e-3) -> Ranking:
-    """Fit the weights on up to ``pairs`` preference pairs, with Newton steps.
+def _raw_score(traits: list[str], borders: list[list[float]], weights: list[list[float]]) -> str:
+    total = "0D"
+    for trait, own, steps in zip(traits, borders, weights):
+        sums = np.cumsum(steps).tolist()
+        cases = " ".join(f"WHEN {trait} >= {b!r}D THEN {s!r}D" for b, s in reversed(list(zip(own, sums))))
+        total += f" + CASE {cases} ELSE 0D END" if cases else ""
+    return total
+
+
+def pair_sums(traits: np.ndarray, good: np.ndarray, borders: list[list[float]], weights: np.ndarray) -> np.ndarray:
+    """Slope and curvature of the log-likelihood over all pairs of a good and a bad document, and the number of pairs."""
+    x = np.hstack([traits[:, [t]] >= np.array(b)[None, :] for t, b in enumerate(borders)]).astype(float)
+    better, worse = x[good], x[~good]
+    p = 1 / (1 + np.exp(-np.clip((better @ weights)[:, None] - (worse @ weights)[None, :], -30, 30)))
+    slope = better.T @ (1 - p).sum(1) - worse.T @ (1 - p).sum(0)
+    w = p * (1 - p)
+    across = better.T @ w @ worse
+    curve = (better.T * w.sum(1)) @ better + (worse.T * w.sum(0)) @ worse - across - across.T
+    return np.concatenate((slope, curve.ravel(), [p.size]))
+
+
+def _learn_weights(groups: DataFrame, borders: list[list[float]], decay: float = 1e-3) -> np.ndarray:
+    """Newton steps over the pairs of all groups; without pairs every weight is 0."""
+    size = sum(map(len, borders))
+    weights = np.zeros(size)
+    for _ in range(25):
+        def summed(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size + size * size + 1)
+            for batch in batches:
+                for group in batch.column(0):
+                    rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in group.values.flatten()])
+                    total += pair_sums(rows[:, 1:], rows[:, 0] == 1, borders, weights)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], ["sums"])
+
+        total = np.sum([r.sums for r in groups.mapInArrow(summed, "sums array<double>").collect()] or [np.zeros(size + size * size + 1)], axis=0)
+        if not total[-1]:
+            break
+        slope, curve = total[:size] / total[-1], total[size:-1].reshape(size, size) / total[-1]
+        step = np.linalg.solve(curve + decay * np.eye(size), slope - decay * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights.round(9)  # sums of another order give the same weights
+
+
+def fit_quality_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from ``labels.quality`` on all labelled documents outside the held-out fifth.
 
     With only one class there is nothing to prefer: every text then scores the same.
     """
-    borders = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1], method="nearest")).tolist() if len(c) else []
-               for c in traits.T]
-    # The tails matter most for junk, so they get borders of their own.
-    borders = [sorted({*b, *np.quantile(c, [0.005, 0.02, 0.05, 0.95, 0.98, 0.995], method="nearest").tolist()}) if len(c) else b
-               for b, c in zip(borders, traits.T)]
-    x = _features(traits, borders)
-    weights = np.zeros(x.shape[1])
-    if good.any() and not good.all():
-        random = np.random.default_rng(7)
-        n = min(pairs, int(good.sum()) * int((~good).sum()))
-        difference = x[random.choice(np.flatnonzero(good), n)] - x[random.choice(np.flatnonzero(~good), n)]
-        for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
-            slope = difference.T @ (1 - p) / n - decay * weights
-            curve = (difference * (p * (1 - p))[:, None]).T @ difference / n + decay * np.eye(len(weights))
-            step = np.linalg.solve(curve, slope)
-            weights += step
-            if np.abs(step).max() < 1e-6:
-                break
-    raw = x @ weights
+    ship_package(docs.sparkSession)
+    names = list(SHARES)
+    known = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", (F.col("quality") == 1).cast("double").alias("_good"))
+    # Texts are counted before the join, so that only their traits are shuffled.
+    counted = docs.where(~held_out()).select("doc_id", text_counts("text").alias("_n")).select("doc_id", "_n.*")
+    traits = (counted.select("doc_id", *[F.expr(share).cast("double").alias(name) for name, share in SHARES.items()])
+              .join(known, "doc_id").checkpoint())
+    # Rounded, so that the exact quantiles need to count few different values.
+    found = traits.agg(F.count("*").alias("_rows"), F.sum(1 - F.col("_good")).alias("_bad"),
+                       *[F.percentile(F.round(name, 4), QUANTILES).alias(name) for name in names]).first()
+    borders = [sorted(set(found[name] or [])) for name in names]
+    group = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(found["_rows"] // GROUP + 1))
+    groups = traits.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("_good", *names))).alias("_group")).select("_group").checkpoint()
+    weights = np.split(_learn_weights(groups, borders), np.cumsum([len(b) for b in borders])[:-1])
+    weights = [w.tolist() for w in weights]
+    if not found["_rows"]:
+        return Ranking(borders, weights, 0.0, 1.0)
     # As many training documents fall below the cut as are labelled bad.
-    cut = 0.0
-    if len(raw):
-        ordered = np.sort(raw)
-        i = min(int((~good).sum()), len(raw) - 1)
-        cut = float((ordered[max(i - 1, 0)] + ordered[i]) / 2)
-    sizes = np.cumsum([len(b) for b in borders])[:-1]
-    return Ranking(borders, [w.tolist() for w in np.split(weights, sizes)], cut, float(raw.std() or 1.0) if len(raw) else 1.0)
+    below = min(max((found["_bad"] - 0.5) / max(found["_rows"] - 1, 1), 0.0), 1.0)
+    raw = traits.select(F.expr(_raw_score(names, borders, weights)).alias("raw"))
+    cut, scale = raw.agg(F.percentile(F.round("raw", 4), F.lit(below)), F.round(F.stddev_pop("raw"), 9)).first()
+    return Ranking(borders, weights, cut, scale or 1.0)
 
 
 def ranking_score(model: Ranking, threshold: float = THRESHOLD) -> Column:
     """Score from 0 to 1 over the trait counts; it equals ``threshold`` where the raw score meets the cut."""
-    total = f"{-model.cut!r}D"
-    for share, borders, weights in zip(SHARES.values(), model.borders, model.weights):
-        sums = np.cumsum(weights).tolist()
-        cases = " ".join(f"WHEN {share} >= {b!r}D THEN {s!r}D" for b, s in reversed(list(zip(borders, sums))))
-        total += f" + CASE {cases} ELSE 0D END" if cases else ""
+    total = f"{_raw_score(list(SHARES.values()), model.borders, model.weights)} - {model.cut!r}D"
     shift = float(np.log(threshold / (1 - threshold)))
     return F.expr(f"1 / (1 + exp(-(({total}) / {model.scale!r}D * 3 + {shift!r}D)))")
 
 
-def fit_quality_ranking(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Ranking:
-    """Learn from ``labels.quality`` on at most ``sample_rows`` labelled documents outside the held-out fifth."""
-    ship_package(docs.sparkSession)
-    traits, quality = labelled_sample(docs, labels.where(~held_out()), "quality", sample_rows)
-    return learn_ranking(traits, quality == 1)
-
-
 def score_quality(docs: DataFrame, model: Ranking, text: str = "text", into: str = "score") -> DataFrame:
     """``docs`` with a quality score; null and empty texts get the score of a text without words."""
     ship_package(docs.sparkSession)

@@ -265,6 +265,35 @@ def test_quality_is_learned_from_labels(spark, odd):
     assert len(scores) == odd.count() and all(0 <= r.score <= 1 for r in scores)
 
 
+def test_every_labelled_document_counts_for_the_ranking(spark, monkeypatch):
+    from eventide.llm import quality_score
+
+    docs, labels = labelled(spark)
+    met = []
+    learn = quality_score._learn_weights
+    monkeypatch.setattr(quality_score, "GROUP", 50)
+    monkeypatch.setattr(quality_score, "_learn_weights", lambda groups, borders: met.append(
+        groups.selectExpr("sum(size(_group))", "count(*)").first()) or learn(groups, borders))
+    model = fit_quality_ranking(docs, labels)
+    rows, groups = met[0]
+    assert rows == labels.where("crc32(cast(doc_id as string)) % 5 != 0").count() and groups > 1
+    assert {r.doc_id for r in score_quality(docs, model).where("score >= 0.3").collect()} == set(range(240))
+
+
+def test_sums_over_pairs_equal_those_of_single_pairs():
+    from eventide.llm.quality_score import pair_sums
+
+    r = np.random.default_rng(3)
+    traits, good, borders, weights = r.random((12, 2)), np.arange(12) % 3 > 0, [[0.2, 0.5], [0.4]], np.array([0.3, -1.0, 2.0])
+    x = np.column_stack([traits[:, 0] >= 0.2, traits[:, 0] >= 0.5, traits[:, 1] >= 0.4]).astype(float)
+    slope, curve = np.zeros(3), np.zeros((3, 3))
+    for a in x[good]:
+        for b in x[~good]:
+            p = 1 / (1 + np.exp(-(a - b) @ weights))
+            slope, curve = slope + (1 - p) * (a - b), curve + p * (1 - p) * np.outer(a - b, a - b)
+    assert np.allclose(pair_sums(traits, good, borders, weights), [*slope, *curve.ravel(), 32])
+
+
 def test_languages_are_told_apart(spark, odd):
     other = ["gorp", "blik", "zwarf", "plonk", "drub", "flim", "wug"]
     texts = [prose(i, 40, other if i % 2 else WORDS) for i in range(200)]
